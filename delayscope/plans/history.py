@@ -112,10 +112,10 @@ COMPLETE_MODELLING_ROWS_SQL = "WITH safe AS (" + SAFE_FEATURE_TABLE_SQL + """)
 SELECT * FROM safe WHERE label IS NOT NULL AND shipping_mode IS NOT NULL AND market IS NOT NULL
   AND order_region IS NOT NULL AND customer_segment IS NOT NULL AND department_id IS NOT NULL
   AND category_id IS NOT NULL AND product_category_id IS NOT NULL AND days_scheduled IS NOT NULL
-  AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
-  AND discount IS NOT NULL AND NOT isnan(discount)
-  AND discount_ratio IS NOT NULL AND NOT isnan(discount_ratio)
-  AND latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+  AND quantity IS NOT NULL AND price IS NOT NULL AND NOT (NOT isfinite(price) AND NOT isinf(price))
+  AND discount IS NOT NULL AND NOT (NOT isfinite(discount) AND NOT isinf(discount))
+  AND discount_ratio IS NOT NULL AND NOT (NOT isfinite(discount_ratio) AND NOT isinf(discount_ratio))
+  AND latitude IS NOT NULL AND NOT (NOT isfinite(latitude) AND NOT isinf(latitude)) AND longitude IS NOT NULL AND NOT (NOT isfinite(longitude) AND NOT isinf(longitude))
   AND order_hour IS NOT NULL AND order_dow IS NOT NULL AND order_month IS NOT NULL
 """
 
