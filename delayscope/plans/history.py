@@ -324,3 +324,53 @@ EXPORT_GROUND_TRUTH_SQL = """
 SELECT DISTINCT order_item_id, order_id, CAST(late_delivery_risk AS INTEGER) AS actual_late,
        market, delivery_status FROM order_items
 """
+
+
+def profile_order_history(spark: SparkSession, tables_dir: str, tol: float = 1e-6) -> DataFrame:
+    """The data-quality and profiling report of the order history, as one long table.
+
+    Columns: section, item, metric, value (double). Sections: rows (export
+    rows, distinct lines, repeated rows), parse_failures, discount_audit,
+    label_balance, nulls (top 15), late_rate_shipping_mode,
+    late_rate_order_region, cardinality and label_correlation (each numeric
+    feature against the label). Every section is one aggregate pass.
+    """
+    from delayscope.spec import CATEGORICAL
+
+    export = order_export(spark, tables_dir)
+    lines = H.typed_orders(H.distinct_lines(export))
+
+    def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+        entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                   for m in metrics]
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                         F.explode(F.array(*entries)).alias("e")).select("section", "item", "e.*")
+
+    counts = export.agg(F.count(F.lit(1)).alias("export_rows"),
+                        F.count_distinct("order_item_id").alias("distinct_lines")).withColumn(
+        "repeated_rows", F.col("export_rows") - F.col("distinct_lines"))
+    failures = H.order_date_failures(lines).agg(F.count(F.lit(1)).alias("failures"))
+    audit = (lines.select(F.abs(recomputed_ratio("discount", "price") - F.col("discount_rate")).alias("d"))
+                  .agg(F.count_if(F.col("d") > F.lit(tol)).alias("mismatches")))
+    balance = P.class_balance(export)
+    nulls = P.null_profile(export)
+    ship = P.late_rate_by(export, "shipping_mode")
+    region = P.late_rate_by(export, "order_region")
+    card = P.cardinality(export, list(CATEGORICAL))
+    corr = P.correlation_matrix(H.typed_orders(export), list(NUMERIC) + ["label"]).filter(
+        (F.col("col_b") == "label") & (F.col("col_a") != "label"))
+    parts = [
+        long(counts, "rows", F.lit(None), ["export_rows", "distinct_lines", "repeated_rows"]),
+        long(failures, "parse_failures", F.lit("order_date_raw"), ["failures"]),
+        long(audit, "discount_audit", F.lit("discount_rate"), ["mismatches"]),
+        long(balance, "label_balance", F.col("label"), ["n"]),
+        long(nulls, "nulls", F.col("column_name"), ["rank", "null_count"]),
+        long(ship, "late_rate_shipping_mode", F.col("shipping_mode"), ["n", "n_late", "late_rate"]),
+        long(region, "late_rate_order_region", F.col("order_region"), ["n", "n_late", "late_rate"]),
+        long(card, "cardinality", F.col("column_name"), ["distinct_values"]),
+        long(corr, "label_correlation", F.col("col_a"), ["corr"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -32,15 +32,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Models, stream checkpoints and materialised intermediates live below it,
     so that every executor sees them and they survive the loss of a machine.
+    On a cluster it must be configured (spark.checkpoint.dir). Only a
+    single-machine local session without one gets a fresh temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir or call "
-            "sparkContext.setCheckpointDir() before running jobs that write state")
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
+        return root.rstrip("/")
+    if sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="delayscope-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        "no shared checkpoint folder: set spark.checkpoint.dir or call "
+        "sparkContext.setCheckpointDir() before running jobs that write state")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
