@@ -295,7 +295,7 @@ def export_ground_truth(spark: SparkSession, tables_dir: str, output_path: str |
     """Delivered outcome per order line, written as header CSV and read back.
 
     `output_path` defaults to a folder below the shared checkpoint folder.
-    Text is written unquoted-as-is (no whitespace trimming) and nulls stay null.
+    Text is kept exactly (no whitespace trimming); nulls are written as \\N.
     """
     lines = H.distinct_lines(order_export(spark, tables_dir))
     truth = lines.select("order_item_id", "order_id",
@@ -306,8 +306,10 @@ def export_ground_truth(spark: SparkSession, tables_dir: str, output_path: str |
     return read_ground_truth(spark, output_path)
 
 
+# Header CSV that keeps text exactly: no whitespace trimming, and nulls written
+# as \N so that an empty string stays an empty string.
 _CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false"}
+                "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
 GROUND_TRUTH_SCHEMA = ("order_item_id bigint, order_id bigint, actual_late int, market string, "
                        "delivery_status string")
 
