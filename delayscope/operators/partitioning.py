@@ -1,0 +1,19 @@
+"""Keeping CPU-heavy row work spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin `df` over the cluster's cores when it has fewer partitions.
+
+    A large file written as a single row group is read by one task; JSON
+    parsing, scoring or moment computations on it would then use one core.
+    Inputs that already have enough partitions (the normal case for large
+    tables) are returned unchanged, so no shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -75,22 +75,85 @@ def _pearson(x: str, y: str):
     return F.try_divide(sxy, F.sqrt(sxx * syy))
 
 
+_MOMENT_SCHEMA = ("col_a string, col_b string, n long, mean_a double, mean_b double, "
+                  "m2_a double, m2_b double, c_ab double")
+
+
+def _partition_moments(columns: list[str]):
+    """mapInPandas function: centred co-moments of every column pair in one partition.
+
+    For each pair it keeps rows where both values are present (the `_null_*`
+    flags mark SQL nulls, so a NaN value stays a value) and emits n, both
+    means, both sums of squared deviations and the sum of cross deviations.
+    Centring on each batch's own means keeps the sums numerically stable.
+    Everything the function needs is defined inside it, so it is shipped to
+    the executors by value.
+    """
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+
+    def merge(p, q):
+        # Combine two groups' (n, mean_a, mean_b, m2_a, m2_b, c_ab).
+        n = p[0] + q[0]
+        da, db = q[1] - p[1], q[2] - p[2]
+        f = p[0] * q[0] / n
+        return [n, p[1] + da * q[0] / n, p[2] + db * q[0] / n,
+                p[3] + q[3] + da * da * f, p[4] + q[4] + db * db * f, p[5] + q[5] + da * db * f]
+
+    def run(batches):
+        import pandas as pd
+
+        acc = {}
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64")
+            present = ~pdf[[f"_null_{c}" for c in columns]].to_numpy(dtype=bool)
+            for i, j in pairs:
+                m = present[:, i] & present[:, j]
+                if not m.any():
+                    continue
+                a, b = x[m, i], x[m, j]
+                ma, mb = a.mean(), b.mean()
+                da, db = a - ma, b - mb
+                part = [int(a.size), ma, mb, float(da @ da), float(db @ db), float(da @ db)]
+                acc[(i, j)] = merge(acc[(i, j)], part) if (i, j) in acc else part
+        rows = [(columns[i], columns[j], *v) for (i, j), v in acc.items()]
+        yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "mean_a", "mean_b", "m2_a", "m2_b", "c_ab"])
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """All ordered pairs (col_a, col_b) with their Pearson correlation, in one pass.
+    """All ordered pairs (col_a, col_b) with their Pearson correlation, in one scan.
 
     Pairwise deletion of nulls; null when fewer than two rows or zero variance.
+    Each task reduces its rows to co-moments per pair (numpy, vectorised);
+    Spark then merges the per-task moments exactly, so the result does not
+    depend on partitioning and only (tasks x pairs) rows are shuffled.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    aggs = [_pearson(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)]
-    wide = data.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{i}").alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"{i}").alias("corr")))
-    return (wide.select(F.explode(F.array(*entries)).alias("e"))
-                .select("e.col_a", "e.col_b", F.col("e.corr").cast("double").alias("corr")))
+    from delayscope.operators.partitioning import spread
+
+    data = spread(df.select(*[F.col(c).cast("double").alias(c) for c in columns],
+                            *[F.col(c).isNull().alias(f"_null_{c}") for c in columns]))
+    parts = data.mapInPandas(_partition_moments(columns), _MOMENT_SCHEMA)
+    totals = parts.groupBy("col_a", "col_b").agg(
+        F.sum("n").alias("n_all"),
+        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("mean_a_all"),
+        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("mean_b_all"))
+    merged = (parts.join(F.broadcast(totals), ["col_a", "col_b"])
+                   .groupBy("col_a", "col_b", "n_all").agg(
+                       F.sum(F.col("m2_a") + F.col("n") * (F.col("mean_a") - F.col("mean_a_all")) ** 2).alias("ss_a"),
+                       F.sum(F.col("m2_b") + F.col("n") * (F.col("mean_b") - F.col("mean_b_all")) ** 2).alias("ss_b"),
+                       F.sum(F.col("c_ab") + F.col("n") * (F.col("mean_a") - F.col("mean_a_all"))
+                             * (F.col("mean_b") - F.col("mean_b_all"))).alias("cross")))
+    defined = (F.col("n_all") >= 2) & (F.col("ss_a") > 0) & (F.col("ss_b") > 0)
+    corr = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cross") / F.sqrt(F.col("ss_a") * F.col("ss_b")))))
+    found = merged.select("col_a", "col_b", corr.alias("corr"))
+    both = found.unionByName(found.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"))
+    grid = df.sparkSession.createDataFrame(
+        [(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    return grid.join(both, ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", F.col("corr").cast("double").alias("corr"))
 
 
 def market_sales(df: DataFrame) -> DataFrame:
