@@ -21,15 +21,20 @@ def align_outcomes(preds: DataFrame, outcomes: DataFrame, key: str = "order_item
 
 
 def unmatched_counts(preds: DataFrame, outcomes: DataFrame, key: str = "order_item_id") -> DataFrame:
-    """One row: predictions without an outcome, outcomes without a prediction."""
-    keys_p = preds.filter(F.col(key).isNotNull()).select(key).distinct()
-    keys_o = outcomes.select(key).distinct()
-    # A null key never matches, so the anti join keeps those predictions too.
-    lonely_p = preds.join(keys_o, key, "left_anti")
-    lonely_o = outcomes.join(keys_p, key, "left_anti")
-    a = lonely_p.agg(F.count(F.lit(1)).alias("unmatched_predictions")).withColumn("_k", F.lit(0))
-    b = lonely_o.agg(F.count(F.lit(1)).alias("unmatched_outcomes")).withColumn("_k", F.lit(0))
-    return a.join(b, "_k").drop("_k")
+    """One row: predictions without an outcome, outcomes without a prediction.
+
+    Both sides are reduced to a count per key, then matched in one full outer
+    join; a null prediction key never matches, so those predictions count as
+    unmatched.
+    """
+    p = preds.groupBy(key).agg(F.count(F.lit(1)).alias("_n_pred"))
+    o = outcomes.groupBy(key).agg(F.count(F.lit(1)).alias("_n_out"))
+    both = p.join(o, p[key].eqNullSafe(o[key]) & p[key].isNotNull(), "full")
+    return both.agg(
+        F.coalesce(F.sum(F.when(F.col("_n_out").isNull(), F.col("_n_pred"))), F.lit(0)).cast("bigint")
+         .alias("unmatched_predictions"),
+        F.coalesce(F.sum(F.when(F.col("_n_pred").isNull(), F.col("_n_out"))), F.lit(0)).cast("bigint")
+         .alias("unmatched_outcomes"))
 
 
 def pairs_for_metrics(aligned: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ class ForestParams:
     max_bins: int = 32
     impurity: str = "gini"
     seed: int = 42
+    # Execution settings: memory for split statistics per pass (fewer passes
+    # over the data for deep trees) and cached node ids, checkpointed every
+    # 10 iterations into the session's checkpoint folder.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
 
 
 def _txt(c: str) -> str:
@@ -88,7 +94,8 @@ def build_pipeline(spec: FeatureSpec, encodings: dict[str, str], params: ForestP
         maxDepth=params.max_depth, subsamplingRate=params.subsampling_rate,
         featureSubsetStrategy=params.feature_subset_strategy,
         minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
-        impurity=params.impurity, seed=params.seed)
+        impurity=params.impurity, seed=params.seed, maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids, checkpointInterval=params.checkpoint_interval)
     if weight_col:
         forest.setWeightCol(weight_col)
     stages += [assembler, scaler, forest]

@@ -22,14 +22,27 @@ def _with_group(df: DataFrame, group: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a compact intermediate feeds several branches of one plan: the
+    branches then read the written rows instead of recomputing the shuffles
+    behind them, and a lost executor does not send the job back to the scan.
+    """
+    from delayscope.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_totals(counts: DataFrame, group: list[str], value: str, weights: list[str],
                    buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """Add `<w>_before` for each weight column: its sum over smaller values in the group.
 
     `counts` must hold one row per (group, value) with non-null `value`.
-    Also adds `<w>_total`, the group's total of each weight.
+    Also adds `<w>_total`, the group's total of each weight. `counts` is
+    checkpointed first, because three branches below read it.
     """
-    df, keys = _with_group(counts, list(group))
+    df, keys = _with_group(materialise(counts), list(group))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(
         F.percentile_approx(F.col(value), probs, accuracy).alias("_bounds"))
@@ -85,13 +98,10 @@ def exact_roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("neg"))
     ranked = running_totals(per_score, [], score, ["neg"], buckets=buckets)
-    area = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_area"))
-    totals = scored.agg(
-        F.count(F.when(F.col(label) == 1, 1)).cast("bigint").alias("n_pos"),
-        F.count(F.when(F.col(label) == 0, 1)).cast("bigint").alias("n_neg"))
-    both = totals.withColumn("_k", F.lit(0)).join(
-        F.broadcast(area.withColumn("_k", F.lit(0))), "_k", "left")
+    both = ranked.agg(
+        F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_area"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.coalesce(F.col("_area"), F.lit(0.0))
                  / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))

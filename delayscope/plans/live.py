@@ -342,8 +342,10 @@ def risk_dashboard_feed(spark: SparkSession, tables_dir: str, n: int = 500) -> D
 
 # ----- freshness ------------------------------------------------------------------------
 
-def _newest_prediction_time(preds: DataFrame) -> Column:
-    return M.with_event_time(preds).select(F.max("event_time")).scalar()
+def _newest_prediction_time(spark: SparkSession, tables_dir: str) -> Column:
+    """Newest readable event time of the log, as a scalar subquery (repeats do not change a maximum)."""
+    raw = table(spark, tables_dir, "risk_predictions").select("event_ts")
+    return M.with_event_time(raw).select(F.max("event_time")).scalar()
 
 
 def prediction_freshness(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
@@ -354,7 +356,7 @@ def prediction_freshness(spark: SparkSession, tables_dir: str, as_of: datetime |
     table raises; no recent row only warns.
     """
     preds = distinct_predictions(spark, tables_dir)
-    instant = _newest_prediction_time(preds) if as_of is None else as_of
+    instant = _newest_prediction_time(spark, tables_dir) if as_of is None else as_of
     out = M.prediction_freshness(preds, instant, minutes)
     row = out.first()
     if row["recent_predictions"] == 0:
@@ -384,6 +386,6 @@ def monitor_stream_health(spark: SparkSession, tables_dir: str, as_of: datetime
     """
     preds = distinct_predictions(spark, tables_dir)
     docs = _docs(spark, tables_dir)
-    instant = _newest_prediction_time(preds) if as_of is None else as_of
+    instant = _newest_prediction_time(spark, tables_dir) if as_of is None else as_of
     return M.health_report(M.prediction_freshness(preds, instant, 5),
                            M.aggregate_freshness(docs, instant, 10), instant)
