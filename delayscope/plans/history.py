@@ -376,3 +376,57 @@ def profile_order_history(spark: SparkSession, tables_dir: str, tol: float = 1e-
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----- reference answers (DuckDB) generated from the column lists -----------------------
+
+def _null_profile_sql() -> str:
+    from delayscope.sources.orders import ORDER_EXPORT_COLUMNS
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM order_items"
+        for c in ORDER_EXPORT_COLUMNS)
+    return (f"WITH c AS ({counts})\nSELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY null_count DESC, "
+            "column_name) AS INTEGER) AS rank, column_name, null_count FROM c) WHERE rank <= 15")
+
+
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
+
+# Numeric features of every export row, typed as in the order table.
+_ROW_FEATURES_SQL = """
+WITH r AS (
+  SELECT CAST(days_scheduled AS DOUBLE) AS days_scheduled, CAST(order_item_quantity AS DOUBLE) AS quantity,
+         order_item_product_price AS price, order_item_discount AS discount,
+         CASE WHEN order_item_product_price > 0 THEN order_item_discount / order_item_product_price ELSE 0.0 END AS discount_ratio,
+         latitude, longitude,
+         CAST(hour(try_strptime(trim(order_date_raw), '%m/%d/%Y %H:%M')) AS DOUBLE) AS order_hour,
+         CAST(dayofweek(try_strptime(trim(order_date_raw), '%m/%d/%Y %H:%M')) + 1 AS DOUBLE) AS order_dow,
+         CAST(month(try_strptime(trim(order_date_raw), '%m/%d/%Y %H:%M')) AS DOUBLE) AS order_month,
+         CAST(late_delivery_risk AS DOUBLE) AS label,
+         CAST(days_real - days_scheduled AS DOUBLE) AS shipping_delay_days
+  FROM order_items)
+"""
+
+
+def _correlation_sql() -> str:
+    cols = list(NUMERIC) + ["label"]
+    parts = []
+    for a in cols:
+        for b in cols:
+            parts.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count({a} + {b}) >= 2 "
+                f"AND var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 "
+                f"AND var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 "
+                f"THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS corr FROM r")
+    return _ROW_FEATURES_SQL + "\nUNION ALL\n".join(parts)
+
+
+NUMERIC_CORRELATION_MATRIX_SQL = _correlation_sql()
+
+SHIPPING_DELAY_SUMMARY_SQL = _ROW_FEATURES_SQL + """
+SELECT avg(shipping_delay_days) AS mean_delay,
+       CASE WHEN count(shipping_delay_days + discount_ratio) >= 2
+             AND var_samp(CASE WHEN discount_ratio IS NOT NULL THEN shipping_delay_days END) > 0
+             AND var_samp(CASE WHEN shipping_delay_days IS NOT NULL THEN discount_ratio END) > 0
+            THEN corr(shipping_delay_days, discount_ratio) END AS corr_delay_discount
+FROM r
+"""

@@ -389,3 +389,87 @@ def monitor_stream_health(spark: SparkSession, tables_dir: str, as_of: datetime
     instant = _newest_prediction_time(spark, tables_dir) if as_of is None else as_of
     return M.health_report(M.prediction_freshness(preds, instant, 5),
                            M.aggregate_freshness(docs, instant, 10), instant)
+
+
+# ----- reference answers (DuckDB) for the jobs above that have exact results -----------
+
+_PRED_TIME_SQL = """
+WITH preds AS (SELECT DISTINCT * FROM risk_predictions),
+timed AS (SELECT *, try_strptime(event_ts, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']) AS event_time FROM preds)
+"""
+
+LATEST_PREDICTIONS_SQL = _PRED_TIME_SQL + """
+SELECT event_time, order_item_id, market, late_prob, prediction, ingest_batch_id FROM timed
+WHERE event_time IS NOT NULL
+ORDER BY event_time DESC, ingest_batch_id DESC, order_item_id ASC NULLS LAST, late_prob DESC LIMIT 100
+"""
+
+PREDICTION_WINDOW_RISK_SQL = _PRED_TIME_SQL + """
+SELECT date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, market,
+       avg(late_prob) AS avg_late_prob, count(*) AS events
+FROM timed WHERE event_time IS NOT NULL AND (isfinite(late_prob) OR isinf(late_prob))
+GROUP BY 1, 2, market
+"""
+
+RECENT_RISK_WINDOWS_SQL = _WINDOWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY window_start DESC, market ASC NULLS LAST) AS INTEGER) AS rank, *
+FROM cur ORDER BY window_start DESC, market ASC NULLS LAST LIMIT 500
+"""
+
+_METRIC_COUNTS_SQL = _PAIRS_SQL + """,
+c AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE prediction = 1.0 AND actual_late = 1) AS tp,
+        count(*) FILTER (WHERE prediction = 1.0 AND actual_late = 0) AS fp,
+        count(*) FILTER (WHERE prediction <> 1.0 AND actual_late = 1) AS fn,
+        count(*) FILTER (WHERE prediction <> 1.0 AND actual_late = 0) AS tn FROM pairs),
+k AS (SELECT n, tn + fp AS s0, tp + fn AS s1, tp, tn,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1,
+        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0,
+        CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0 FROM c),
+m AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0.0 END AS f1,
+        CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0.0 END AS f0,
+        CASE WHEN n > 0 THEN s0 / n ELSE 0.0 END AS w0, CASE WHEN n > 0 THEN s1 / n ELSE 0.0 END AS w1,
+        CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0.0 END AS acc FROM k)
+"""
+
+SUPPORT_WEIGHTED_METRICS_SQL = _METRIC_COUNTS_SQL + """
+SELECT CAST(acc AS DOUBLE) AS accuracy, CAST(p0 * w0 + p1 * w1 AS DOUBLE) AS precision,
+       CAST(r0 * w0 + r1 * w1 AS DOUBLE) AS recall, CAST(f0 * w0 + f1 * w1 AS DOUBLE) AS f1 FROM m
+"""
+
+CLASSIFICATION_REPORT_SQL = _METRIC_COUNTS_SQL + """
+SELECT '0' AS row_name, CAST(p0 AS DOUBLE) AS precision, CAST(r0 AS DOUBLE) AS recall, CAST(f0 AS DOUBLE) AS f1, s0 AS support FROM m
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM m
+UNION ALL SELECT 'accuracy', NULL, NULL, acc, n FROM m
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM m
+UNION ALL SELECT 'weighted avg', p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, n FROM m
+"""
+
+_AS_OF_SQL = """
+as_of AS (SELECT max(try_strptime(event_ts, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f'])) AS t FROM risk_predictions)
+"""
+
+PREDICTION_FRESHNESS_SQL = _PRED_TIME_SQL + "," + _AS_OF_SQL + """
+SELECT count(*) AS recent_predictions, max(event_time) AS latest_event_ts
+FROM timed, as_of WHERE event_time > as_of.t - INTERVAL 5 MINUTE
+"""
+
+AGGREGATE_FRESHNESS_SQL = _WINDOWS_SQL + """,
+as_of AS (SELECT max(window_start) AS t FROM docs)
+SELECT count(*) AS total_aggregates, count(*) FILTER (WHERE window_start >= as_of.t - INTERVAL 10 MINUTE) AS recent_aggregates
+FROM docs, as_of
+"""
+
+MONITOR_STREAM_HEALTH_SQL = _PRED_TIME_SQL + "," + _AS_OF_SQL + """,
+docs AS (SELECT try_strptime(window_start, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']) AS window_start FROM risk_windows),
+p AS (SELECT count(*) AS recent_predictions, max(event_time) AS latest_event_ts
+      FROM timed, as_of WHERE event_time > as_of.t - INTERVAL 5 MINUTE),
+a AS (SELECT count(*) AS total_aggregates,
+             count(*) FILTER (WHERE window_start >= as_of.t - INTERVAL 10 MINUTE) AS recent_aggregates FROM docs, as_of)
+SELECT as_of.t AS as_of,
+       CASE WHEN recent_predictions > 0 AND total_aggregates > 0 THEN 'HEALTHY' ELSE 'DEGRADED' END AS status,
+       recent_predictions, latest_event_ts, total_aggregates, recent_aggregates
+FROM as_of, p, a
+"""

@@ -26,6 +26,9 @@ CASES = [
     (H.delivery_status_counts, H.DELIVERY_STATUS_COUNTS_SQL),
     (H.order_preview, H.ORDER_PREVIEW_SQL),
     (H.export_ground_truth, H.EXPORT_GROUND_TRUTH_SQL),
+    (H.column_null_profile, H.COLUMN_NULL_PROFILE_SQL),
+    (H.numeric_correlation_matrix, H.NUMERIC_CORRELATION_MATRIX_SQL),
+    (H.shipping_delay_summary, H.SHIPPING_DELAY_SUMMARY_SQL),
 ]
 
 

@@ -22,6 +22,14 @@ CASES = [
     (L.latest_window_risk, L.LATEST_WINDOW_RISK_SQL),
     (L.market_risk_trend, L.MARKET_RISK_TREND_SQL),
     (L.market_risk_trend_weighted, L.MARKET_RISK_TREND_WEIGHTED_SQL),
+    (L.latest_predictions, L.LATEST_PREDICTIONS_SQL),
+    (L.prediction_window_risk, L.PREDICTION_WINDOW_RISK_SQL),
+    (L.recent_risk_windows, L.RECENT_RISK_WINDOWS_SQL),
+    (L.support_weighted_metrics, L.SUPPORT_WEIGHTED_METRICS_SQL),
+    (L.classification_report, L.CLASSIFICATION_REPORT_SQL),
+    (L.prediction_freshness, L.PREDICTION_FRESHNESS_SQL),
+    (L.aggregate_freshness, L.AGGREGATE_FRESHNESS_SQL),
+    (L.monitor_stream_health, L.MONITOR_STREAM_HEALTH_SQL),
 ]
 
 
