@@ -154,17 +154,14 @@ def ingest_order_history(spark: SparkSession, tables_dir: str, output_path: str
     the shared checkpoint folder) and returns the written table.
     """
     export = order_export(spark, tables_dir)
-    table = H.order_table(export)
+    typed = H.typed_orders(H.distinct_lines(export))
+    table = typed.select(*H.ORDER_TABLE_COLUMNS)
     if report:
         counts = export.agg(F.count(F.lit(1)).alias("rows"),
                             F.count_distinct("order_item_id").alias("lines")).first()
         log.warning("order export: %d rows, %d repeated rows dropped",
                     counts["rows"], counts["rows"] - counts["lines"])
-        log.warning("order dates that failed to parse: %d",
-                    table.filter(F.col("order_ts").isNull()).join(
-                        export.select("order_item_id", "order_date_raw")
-                              .filter(F.col("order_date_raw").isNotNull()).dropDuplicates(["order_item_id"]),
-                        "order_item_id", "left_semi").count())
+        log.warning("order dates that failed to parse: %d", H.order_date_failures(typed).count())
     output_path = output_path or work_path(spark, "tables", "order_history")
     write_table(table, output_path)
     return spark.read.parquet(output_path)

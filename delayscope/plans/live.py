@@ -12,6 +12,7 @@ from delayscope.functions.dates import parse_iso_ts
 from delayscope.functions.scores import action_for, margin_for, risk_level_for
 from delayscope.operators import evaluate as E
 from delayscope.operators import monitor as M
+from delayscope.operators.ordered import materialise
 from delayscope.plans.common import distinct_outcomes, distinct_predictions, log, table
 from delayscope.sources.windows import parse_window_docs
 
@@ -323,7 +324,9 @@ def risk_dashboard_feed(spark: SparkSession, tables_dir: str, n: int = 500) -> D
     the newest window; 'trend': mean risk per window over time (unweighted,
     with the event-weighted value beside it).
     """
-    current = M.current_windows(_docs(spark, tables_dir)).persist()
+    # The current revisions feed three panels; checkpointing them avoids
+    # recomputing the reduction of the change log for each.
+    current = materialise(M.current_windows(_docs(spark, tables_dir)))
     recent = M.recent_windows(current, n).select(
         F.lit("recent").alias("panel"), "rank", "window_start", "market", "avg_late_prob",
         F.col("events").cast("bigint").alias("events"), "batch_id")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -205,8 +203,3 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_dir: str | None
     before = MD.score(model, test).select("order_item_id", F.col("late_prob").alias("late_prob_before"))
     after = MD.score(reloaded, test).select("order_item_id", F.col("late_prob").alias("late_prob_after"))
     return before.join(after, "order_item_id")
-
-
-def quick_params(**kw) -> MD.ForestParams:
-    """ForestParams with some settings changed (for smaller trial runs)."""
-    return replace(MD.ForestParams(), **kw)
