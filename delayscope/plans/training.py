@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,12 +42,21 @@ def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEF
 
 def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
                  spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
-    """The pipeline fitted on the training lines of `tables_dir` (fitted once per process)."""
+    """The pipeline fitted on the training lines of `tables_dir`, as saved and loaded back.
+
+    Fitted once per process. Scoring always uses the saved model: it is what
+    the stream scorer and other processes load, and unlike the object just
+    fitted it carries no training summary tied to this session.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), params, spec)
     if key not in _FITTED:
         train = training_lines(spark, tables_dir, spec)
         encodings = MD.decide_encodings(train, spec)
-        _FITTED[key] = (MD.fit_forest(train, spec, params, encodings), encodings)
+        fitted = MD.fit_forest(train, spec, params, encodings)
+        tag = hashlib.sha1(repr(key[1:]).encode()).hexdigest()[:12]
+        model_dir = work_path(spark, "models", f"fitted-{tag}")
+        save_model(fitted, model_dir)
+        _FITTED[key] = (load_model(model_dir), encodings)
     return _FITTED[key]
 
 

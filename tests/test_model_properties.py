@@ -72,3 +72,9 @@ def test_unseen_values_are_scored(spark, small_dir):
     for r in got:
         assert math.isclose(r["late_prob"] + r["on_time_prob"], 1.0, abs_tol=1e-12)
         assert r["risk_level"] == ("HIGH" if r["prediction"] == 1.0 else "LOW")
+
+
+def test_scoring_after_an_observed_query(spark, small_dir):
+    from delayscope.plans import streams as S
+    S.malformed_event_lines(spark, small_dir).count()  # registers an observation in the session
+    assert T.batch_score_order_history(spark, small_dir).count() > 0
