@@ -476,3 +476,40 @@ SELECT as_of.t AS as_of,
        recent_predictions, latest_event_ts, total_aggregates, recent_aggregates
 FROM as_of, p, a
 """
+
+
+def prediction_drift_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily predicted risk per market against the market's historical late rate.
+
+    For each day and market of the prediction log (distinct rows, readable
+    event time, non-NaN late_prob, non-null market): n, mean_late_prob,
+    pred_late_share (late_prob >= 0.5), the market's late rate over the
+    distinct order lines of the history (null for a market the history does
+    not know) and drift = mean_late_prob - history_late_rate. A steady drift
+    signals that the scorer's inputs no longer look like its training data.
+    """
+    from delayscope.plans.common import order_lines
+
+    preds = M.with_event_time(distinct_predictions(spark, tables_dir)).filter(
+        F.col("event_time").isNotNull() & ~F.isnan("late_prob") & F.col("market").isNotNull())
+    daily = preds.groupBy(F.to_date("event_time").alias("day"), "market").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("late_prob").alias("mean_late_prob"),
+        F.avg((F.col("late_prob") >= 0.5).cast("double")).alias("pred_late_share"))
+    history = (order_lines(spark, tables_dir).filter(F.col("market").isNotNull())
+               .groupBy("market").agg(F.avg(F.col("label").cast("double")).alias("history_late_rate")))
+    return (daily.join(history, "market", "left")
+                 .select("day", "market", "n", "mean_late_prob", "pred_late_share", "history_late_rate",
+                         (F.col("mean_late_prob") - F.col("history_late_rate")).alias("drift")))
+
+
+PREDICTION_DRIFT_BY_MARKET_SQL = _PRED_TIME_SQL + """,
+hist AS (SELECT market, avg(CAST(late_delivery_risk AS DOUBLE)) AS history_late_rate
+         FROM (SELECT DISTINCT * FROM order_items) WHERE market IS NOT NULL GROUP BY market),
+daily AS (SELECT CAST(event_time AS DATE) AS day, market, count(*) AS n, avg(late_prob) AS mean_late_prob,
+                 avg(CASE WHEN late_prob >= 0.5 THEN 1.0 ELSE 0.0 END) AS pred_late_share
+          FROM timed WHERE event_time IS NOT NULL AND (isfinite(late_prob) OR isinf(late_prob)) AND market IS NOT NULL
+          GROUP BY 1, 2)
+SELECT d.day, d.market, d.n, d.mean_late_prob, d.pred_late_share, h.history_late_rate,
+       d.mean_late_prob - h.history_late_rate AS drift
+FROM daily d LEFT JOIN hist h ON h.market = d.market
+"""

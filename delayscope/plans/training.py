@@ -40,6 +40,13 @@ def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEF
     return class_weights(train, spec.label)
 
 
+def fitted_model_dir(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
+                     spec: FeatureSpec = DEFAULT_SPEC) -> str:
+    """Where `fitted_model` saves the pipeline for this data folder and these settings."""
+    tag = hashlib.sha1(repr((tables_dir.rstrip("/"), params, spec)).encode()).hexdigest()[:12]
+    return work_path(spark, "models", f"delay_model-{tag}")
+
+
 def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
                  spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
     """The pipeline fitted on the training lines of `tables_dir`, as saved and loaded back.
@@ -53,8 +60,7 @@ def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams =
         train = training_lines(spark, tables_dir, spec)
         encodings = MD.decide_encodings(train, spec)
         fitted = MD.fit_forest(train, spec, params, encodings)
-        tag = hashlib.sha1(repr(key[1:]).encode()).hexdigest()[:12]
-        model_dir = work_path(spark, "models", f"fitted-{tag}")
+        model_dir = fitted_model_dir(spark, tables_dir, params, spec)
         save_model(fitted, model_dir)
         _FITTED[key] = (load_model(model_dir), encodings)
     return _FITTED[key]
@@ -84,13 +90,16 @@ def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
     Returns the one-row hold-out metrics (auc, accuracy, f1, precision,
     recall). The model and the metrics are written to `model_dir` (default:
-    below the shared checkpoint folder), replacing earlier versions.
+    the folder the fitted model is saved to, below the shared checkpoint
+    folder), replacing earlier versions.
     """
     model, _ = fitted_model(spark, tables_dir, params, spec)
     test = split_lines(spark, tables_dir, spec).filter(F.col("split") == "test")
     metrics = holdout_metrics(model, test, spec.label)
-    model_dir = model_dir or default_model_dir(spark)
-    save_model(model, model_dir)
+    if model_dir is None:
+        model_dir = fitted_model_dir(spark, tables_dir, params, spec)
+    else:
+        save_model(model, model_dir)
     save_metrics(metrics, model_dir)
     log.warning("delay model saved to %s: %s", model_dir, metrics.first().asDict())
     return metrics

@@ -88,3 +88,8 @@ def test_watermark_drops_late_events_and_closes_windows(spark):
            for r in M.current_windows(parse_window_docs(read_window_docs(spark, f"{root}/w"))).collect()}
     assert datetime(2024, 3, 1, 0, 5) not in cur  # older than the watermark: dropped
     assert cur[datetime(2024, 3, 1, 0, 31)] == 2
+
+
+def test_stream_batch_consistency_all_match(spark, sf_dir):
+    rows = S.stream_batch_consistency(spark, sf_dir).collect()
+    assert rows and all(r["matches"] for r in rows)

@@ -38,3 +38,7 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_drift_matches_reference_sql(spark, sf_dir):
+    assert_same_rows(L.prediction_drift_by_market(spark, sf_dir), L.PREDICTION_DRIFT_BY_MARKET_SQL, sf_dir)
