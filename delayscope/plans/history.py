@@ -162,8 +162,9 @@ def ingest_order_history(spark: SparkSession, tables_dir: str, output_path: str
         log.warning("order export: %d rows, %d repeated rows dropped",
                     counts["rows"], counts["rows"] - counts["lines"])
         log.warning("order dates that failed to parse: %d", H.order_date_failures(typed).count())
+    owned = output_path is None
     output_path = output_path or work_path(spark, "tables", "order_history")
-    write_table(table, output_path)
+    write_table(table, output_path, mode="overwrite" if owned else "errorifexists")
     return spark.read.parquet(output_path)
 
 
@@ -298,8 +299,9 @@ def export_ground_truth(spark: SparkSession, tables_dir: str, output_path: str |
     truth = lines.select("order_item_id", "order_id",
                          F.col("late_delivery_risk").cast("int").alias("actual_late"),
                          "market", "delivery_status")
+    owned = output_path is None
     output_path = output_path or work_path(spark, "tables", "ground_truth")
-    write_ground_truth(truth, output_path)
+    write_ground_truth(truth, output_path, overwrite=owned)
     return read_ground_truth(spark, output_path)
 
 
@@ -311,8 +313,8 @@ GROUND_TRUTH_SCHEMA = ("order_item_id bigint, order_id bigint, actual_late int,
                        "delivery_status string")
 
 
-def write_ground_truth(truth: DataFrame, path: str) -> None:
-    truth.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+def write_ground_truth(truth: DataFrame, path: str, overwrite: bool = False) -> None:
+    truth.write.mode("overwrite" if overwrite else "errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_ground_truth(spark: SparkSession, path: str) -> DataFrame:

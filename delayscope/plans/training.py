@@ -61,7 +61,7 @@ def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams =
         encodings = MD.decide_encodings(train, spec)
         fitted = MD.fit_forest(train, spec, params, encodings)
         model_dir = fitted_model_dir(spark, tables_dir, params, spec)
-        save_model(fitted, model_dir)
+        save_model(fitted, model_dir, overwrite=True)
         _FITTED[key] = (load_model(model_dir), encodings)
     return _FITTED[key]
 
@@ -96,11 +96,12 @@ def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
     model, _ = fitted_model(spark, tables_dir, params, spec)
     test = split_lines(spark, tables_dir, spec).filter(F.col("split") == "test")
     metrics = holdout_metrics(model, test, spec.label)
-    if model_dir is None:
+    owned = model_dir is None
+    if owned:
         model_dir = fitted_model_dir(spark, tables_dir, params, spec)
     else:
         save_model(model, model_dir)
-    save_metrics(metrics, model_dir)
+    save_metrics(metrics, model_dir, overwrite=owned)
     log.warning("delay model saved to %s: %s", model_dir, metrics.first().asDict())
     return metrics
 
@@ -134,7 +135,8 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None
     finally:
         data.unpersist()
     best = max(range(len(points)), key=lambda i: (fitted.avgMetrics[i], -i))
-    save_model(fitted.bestModel, model_dir or default_model_dir(spark, "delay_model_tuned"))
+    save_model(fitted.bestModel, model_dir or default_model_dir(spark, "delay_model_tuned"),
+               overwrite=model_dir is None)
     rows = [(t, d, float(fitted.avgMetrics[i]), i == best) for i, (t, d) in enumerate(points)]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, chosen boolean")
 
@@ -214,10 +216,11 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_dir: str | None
                     params: MD.ForestParams = MD.ForestParams()) -> DataFrame:
     """Save the model (and its metrics), load it back and score the hold-out with both."""
     model, _ = fitted_model(spark, tables_dir, params)
+    owned = model_dir is None
     model_dir = model_dir or default_model_dir(spark)
     test = split_lines(spark, tables_dir).filter(F.col("split") == "test")
-    save_model(model, model_dir)
-    save_metrics(holdout_metrics(model, test), model_dir)
+    save_model(model, model_dir, overwrite=owned)
+    save_metrics(holdout_metrics(model, test), model_dir, overwrite=owned)
     reloaded = load_model(model_dir)
     before = MD.score(model, test).select("order_item_id", F.col("late_prob").alias("late_prob_before"))
     after = MD.score(reloaded, test).select("order_item_id", F.col("late_prob").alias("late_prob_after"))

@@ -16,18 +16,25 @@ def metrics_path(model_dir: str) -> str:
     return f"{model_dir.rstrip('/')}/metrics"
 
 
-def save_model(model: PipelineModel, model_dir: str) -> None:
-    """Write the pipeline, replacing any model saved there before."""
-    model.write().overwrite().save(model_path(model_dir))
+def save_model(model: PipelineModel, model_dir: str, overwrite: bool = False) -> None:
+    """Write the pipeline; replace an earlier one only with `overwrite`.
+
+    Jobs pass overwrite=True only for folders they create themselves; a
+    folder named by the caller that already holds a model is an error.
+    """
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(model_path(model_dir))
 
 
 def load_model(model_dir: str) -> PipelineModel:
     return PipelineModel.load(model_path(model_dir))
 
 
-def save_metrics(metrics: DataFrame, model_dir: str) -> None:
+def save_metrics(metrics: DataFrame, model_dir: str, overwrite: bool = False) -> None:
     """Write the one-row metrics table next to the model, as JSON."""
-    metrics.coalesce(1).write.mode("overwrite").json(metrics_path(model_dir))
+    metrics.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").json(metrics_path(model_dir))
 
 
 def load_metrics(spark: SparkSession, model_dir: str) -> DataFrame:

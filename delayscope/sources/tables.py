@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | No
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write `df` as Parquet; overwriting replaces the previous version whole."""
+                mode: str = "errorifexists") -> None:
+    """Write `df` as Parquet (by default refusing to replace an existing table)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
