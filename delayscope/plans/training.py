@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,36 +109,64 @@ def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 def tune_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                      num_trees: tuple[int, ...] = (50, 100), max_depth: tuple[int, ...] = (5, 10),
-                     folds: int = 3, seed: int = 42, parallelism: int = 4,
+                     folds: int = 3, seed: int = 42, parallelism: int = 8,
                      spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Pick forest size and depth by k-fold ROC AUC on the training lines, refit and save.
 
-    Folds come from a key hash, so they do not depend on partitioning. Ties go
-    to fewer trees, then smaller depth. Returns one row per grid point.
+    Folds come from a key hash, so they do not depend on partitioning. For
+    each fold the feature stages are fitted once on the other folds and the
+    fold's features are cached; the forests of every (fold, grid point) pair
+    are then fitted concurrently (each fit is a series of Spark jobs) and
+    scored by unweighted ROC AUC on the held-out fold. Ties go to fewer trees,
+    then smaller depth. The chosen point is refitted on all training lines and
+    saved. Returns one row per grid point.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator
 
     train = training_lines(spark, tables_dir, spec).withColumn(
         "fold", hash_bucket("order_item_id", f"fold:{seed}:", folds))
     encodings = MD.decide_encodings(train, spec)
-    pipeline = MD.build_pipeline(spec, encodings, MD.ForestParams(seed=seed))
-    forest = pipeline.getStages()[-1]
-    points = [(t, d) for t in sorted(num_trees) for d in sorted(max_depth)]
-    maps = [{forest.numTrees: t, forest.maxDepth: d} for t, d in points]
-    evaluator = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
+    base = MD.ForestParams(seed=seed)
+    stages = MD.build_pipeline(spec, encodings, base).getStages()
+    prep_stages, forest = stages[:-1], stages[-1]
     data = MD.with_label(train).persist()
+    cached: list[DataFrame] = [data]
     try:
-        fitted = cv.fit(data)
+        fold_sets = []
+        for k in range(folds):
+            prep = Pipeline(stages=prep_stages).fit(data.filter(F.col("fold") != k))
+            fit_part = prep.transform(data.filter(F.col("fold") != k)).select(
+                "features", "label_d", "weight").persist()
+            held_out = prep.transform(data.filter(F.col("fold") == k)).select(
+                "features", "label_d").persist()
+            cached += [fit_part, held_out]
+            fold_sets.append((fit_part, held_out))
+        points = [(t, d) for t in sorted(num_trees) for d in sorted(max_depth)]
+        evaluator = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction",
+                                                  metricName="areaUnderROC")
+
+        def fold_auc(job: tuple[int, int]) -> float:
+            k, i = job
+            t, d = points[i]
+            fit_part, held_out = fold_sets[k]
+            model = forest.copy({forest.numTrees: t, forest.maxDepth: d}).fit(fit_part)
+            return float(evaluator.evaluate(model.transform(held_out)))
+
+        jobs = [(k, i) for k in range(folds) for i in range(len(points))]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            aucs = dict(zip(jobs, pool.map(fold_auc, jobs)))
     finally:
-        data.unpersist()
-    best = max(range(len(points)), key=lambda i: (fitted.avgMetrics[i], -i))
-    save_model(fitted.bestModel, model_dir or default_model_dir(spark, "delay_model_tuned"),
-               overwrite=model_dir is None)
-    rows = [(t, d, float(fitted.avgMetrics[i]), i == best) for i, (t, d) in enumerate(points)]
+        for df in cached:
+            df.unpersist()
+    mean_auc = [sum(aucs[(k, i)] for k in range(folds)) / folds for i in range(len(points))]
+    best = max(range(len(points)), key=lambda i: (mean_auc[i], -i))
+    chosen = replace(base, num_trees=points[best][0], max_depth=points[best][1])
+    refit = MD.fit_forest(train, spec, chosen, encodings)
+    save_model(refit, model_dir or default_model_dir(spark, "delay_model_tuned"), overwrite=model_dir is None)
+    rows = [(t, d, mean_auc[i], i == best) for i, (t, d) in enumerate(points)]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, chosen boolean")
 
 

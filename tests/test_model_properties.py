@@ -78,3 +78,14 @@ def test_scoring_after_an_observed_query(spark, small_dir):
     from delayscope.plans import streams as S
     S.malformed_event_lines(spark, small_dir).count()  # registers an observation in the session
     assert T.batch_score_order_history(spark, small_dir).count() > 0
+
+
+def test_tuning_grid(spark, small_dir):
+    model_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tuned"
+    rows = T.tune_delay_model(spark, small_dir, model_dir=model_dir).collect()
+    assert sorted((r["num_trees"], r["max_depth"]) for r in rows) == [(50, 5), (50, 10), (100, 5), (100, 10)]
+    assert sum(r["chosen"] for r in rows) == 1
+    assert all(0.0 <= r["mean_auc"] <= 1.0 for r in rows)
+    best = max(rows, key=lambda r: (r["mean_auc"], -r["num_trees"], -r["max_depth"]))
+    assert best["chosen"]
+    assert os.path.isdir(os.path.join(model_dir, "pipeline"))
