@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.hashing import hash_bucket
-from delayscope.operators.ordered import lower_medians
+from delayscope.operators.ordered import lower_medians, materialise
 from delayscope.operators.profile import cardinality, value_frequencies
 
 ONE_HOT = "one_hot"
 INDEX = "index"
 
 
+def vocabulary(features: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, frequency) of the categorical columns, checkpointed.
+
+    The encoding plan, the indexes and the one-hot slots are all read from
+    this one compact table, so the feature rows are scanned once for them.
+    """
+    return materialise(value_frequencies(features, columns))
+
+
+def plan_from_vocabulary(freq: DataFrame, threshold: int = 50) -> DataFrame:
+    """Encoding plan from value frequencies: null counts as one more value."""
+    card = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return card.withColumn("encoding", F.when(F.col("distinct_values") <= threshold, F.lit(ONE_HOT))
+                           .otherwise(F.lit(INDEX)))
+
+
 def encoding_plan(features: DataFrame, columns: list[str], threshold: int = 50) -> DataFrame:
     """(column_name, distinct_values, encoding): one-hot up to `threshold` values, else index."""
     return (cardinality(features, columns)
@@ -21,14 +37,17 @@ def encoding_plan(features: DataFrame, columns: list[str], threshold: int = 50)
 
 
 def category_indexes(features: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, frequency, index) as a frequency-ordered indexer numbers them.
+    """(column_name, value, frequency, index) as a frequency-ordered indexer numbers them."""
+    return indexes_from_vocabulary(vocabulary(features, columns))
+
+
+def indexes_from_vocabulary(freq: DataFrame) -> DataFrame:
+    """Index the values of each column by falling frequency, ties by text.
 
-    Non-null values get 0, 1, ... by falling frequency, ties by text; null (and
-    any value unseen later) maps to k, the number of non-null values. The
-    ranking window holds one row per distinct value of one column, the same
-    vocabulary an indexer model keeps.
+    Non-null values get 0, 1, ... ; null (and any value unseen later) maps to
+    k, the number of non-null values. The ranking window holds one row per
+    distinct value of one column, the same vocabulary an indexer model keeps.
     """
-    freq = value_frequencies(features, columns)
     order = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value"))
     ranked = (freq.filter(F.col("value").isNotNull())
                   .withColumn("index", (F.row_number().over(order) - 1).cast("int")))

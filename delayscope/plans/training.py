@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,8 @@ from delayscope.functions.scores import action_for, margin_for, risk_level_for
 from delayscope.operators import evaluate as E
 from delayscope.operators import model as MD
 from delayscope.operators.prepare import class_weights, split_buckets
-from delayscope.plans.common import log, table
+from delayscope.operators.history import safe_features
+from delayscope.plans.common import log, order_lines, table
 from delayscope.plans.history import safe_feature_table
 from delayscope.session import work_path
 from delayscope.sources.model_io import load_model, save_metrics, save_model
@@ -31,8 +33,8 @@ def default_model_dir(spark: SparkSession, name: str = "delay_model") -> str:
 
 
 def split_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Distinct order lines with their features and a hashed 80/20 train/test split."""
-    return split_buckets(safe_feature_table(spark, tables_dir))
+    """Distinct order lines with the features of `spec` and a hashed 80/20 train/test split."""
+    return split_buckets(safe_features(order_lines(spark, tables_dir), spec))
 
 
 def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -152,8 +154,10 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None
             k, i = job
             t, d = points[i]
             fit_part, held_out = fold_sets[k]
-            model = forest.copy({forest.numTrees: t, forest.maxDepth: d}).fit(fit_part)
-            return float(evaluator.evaluate(model.transform(held_out)))
+            fitted = forest.copy({forest.numTrees: t, forest.maxDepth: d}).fit(fit_part)
+            # A copy carries the trees without the training summary, which
+            # holds the session and need not travel with the scoring tasks.
+            return float(evaluator.evaluate(fitted.copy().transform(held_out)))
 
         jobs = [(k, i) for k in range(folds) for i in range(len(points))]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

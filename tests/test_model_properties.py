@@ -74,9 +74,18 @@ def test_unseen_values_are_scored(spark, small_dir):
         assert r["risk_level"] == ("HIGH" if r["prediction"] == 1.0 else "LOW")
 
 
+def _observe_something(spark):
+    # An Observation object makes the session hold an unserializable helper;
+    # models used in later tasks must not drag the session along.
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    seen = Observation("probe")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+
+
 def test_scoring_after_an_observed_query(spark, small_dir):
-    from delayscope.plans import streams as S
-    S.malformed_event_lines(spark, small_dir).count()  # registers an observation in the session
+    _observe_something(spark)
     assert T.batch_score_order_history(spark, small_dir).count() > 0
 
 
@@ -89,3 +98,9 @@ def test_tuning_grid(spark, small_dir):
     best = max(rows, key=lambda r: (r["mean_auc"], -r["num_trees"], -r["max_depth"]))
     assert best["chosen"]
     assert os.path.isdir(os.path.join(model_dir, "pipeline"))
+
+
+def test_tuning_after_an_observed_query(spark, small_dir):
+    _observe_something(spark)
+    rows = T.tune_delay_model(spark, small_dir, model_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/m").collect()
+    assert len(rows) == 4
