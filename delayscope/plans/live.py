@@ -267,6 +267,14 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_window_docs(table(spark, tables_dir, "risk_windows"))
 
 
+def _windows(spark: SparkSession, tables_dir: str, dedupe: bool) -> DataFrame:
+    """Current revisions (default), or every logged revision with a readable start."""
+    docs = _docs(spark, tables_dir)
+    if dedupe:
+        return M.current_windows(docs)
+    return docs.filter(F.col("window_start").isNotNull()).drop("doc_id")
+
+
 def parse_risk_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window-risk documents with typed bounds (unreadable bounds become null)."""
     return _docs(spark, tables_dir)
@@ -283,22 +291,28 @@ def current_risk_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 CURRENT_RISK_WINDOWS_SQL = _WINDOWS_SQL + "SELECT * FROM cur"
 
 
-def recent_risk_windows(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
-    """The n newest current window rows, ranked, for the dashboard table."""
-    return M.recent_windows(M.current_windows(_docs(spark, tables_dir)), n)
+def recent_risk_windows(spark: SparkSession, tables_dir: str, n: int = 500, dedupe: bool = True) -> DataFrame:
+    """The n newest current window rows, ranked, for the dashboard table.
 
+    dedupe=False ranks every logged revision instead of the latest per window.
+    """
+    return M.recent_windows(_windows(spark, tables_dir, dedupe), n)
 
-def latest_window_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-market risk in the most recent window."""
-    return M.latest_window(M.current_windows(_docs(spark, tables_dir)))
+
+def latest_window_risk(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Per-market risk in the most recent window (every revision with dedupe=False)."""
+    return M.latest_window(_windows(spark, tables_dir, dedupe))
 
 
 LATEST_WINDOW_RISK_SQL = _WINDOWS_SQL + "SELECT * FROM cur WHERE window_start = (SELECT max(window_start) FROM cur)"
 
 
-def market_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unweighted mean risk across markets per window, in time order."""
-    return M.risk_trend(M.current_windows(_docs(spark, tables_dir)))
+def market_risk_trend(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Unweighted mean risk across markets per window, in time order.
+
+    dedupe=False averages every logged revision, as a reader of the raw log would.
+    """
+    return M.risk_trend(_windows(spark, tables_dir, dedupe))
 
 
 MARKET_RISK_TREND_SQL = _WINDOWS_SQL + """
@@ -306,9 +320,9 @@ SELECT window_start, avg(avg_late_prob) AS avg_risk, count(*) AS n_markets FROM
 """
 
 
-def market_risk_trend_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_risk_trend_weighted(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
     """Event-weighted mean risk per window, in time order."""
-    return M.risk_trend(M.current_windows(_docs(spark, tables_dir)), weighted=True)
+    return M.risk_trend(_windows(spark, tables_dir, dedupe), weighted=True)
 
 
 MARKET_RISK_TREND_WEIGHTED_SQL = _WINDOWS_SQL + """

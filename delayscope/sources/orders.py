@@ -35,12 +35,24 @@ def read_order_export(spark: SparkSession, tables_dir: str, name: str = "order_i
     return read_table(spark, tables_dir, name, schema=ORDER_EXPORT_SCHEMA)
 
 
-def read_orders_csv(spark: SparkSession, path: str, schema: str = ORDER_EXPORT_SCHEMA,
-                    encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read a header CSV export in Latin-1 with an explicit schema.
-
-    Quoted fields may hold commas and newlines; accented text survives the
-    Latin-1 decoding.
+def read_orders_csv(spark: SparkSession, path: str, schema: str | None = ORDER_EXPORT_SCHEMA,
+                    encoding: str = "ISO-8859-1", infer: bool = False,
+                    columns: list[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Read a header CSV export in Latin-1.
+
+    With an explicit schema (the default) no inference scan runs; `infer=True`
+    (or schema=None) infers types with an extra pass over the file. `columns`
+    keeps only the named columns and `limit` keeps a bounded sample for a
+    quick look. Quoted fields may hold commas and newlines; accented text
+    survives the Latin-1 decoding.
     """
-    return (spark.read.option("header", True).option("encoding", encoding)
-            .option("multiLine", True).option("escape", '"').schema(schema).csv(path))
+    reader = (spark.read.option("header", True).option("encoding", encoding)
+              .option("multiLine", True).option("escape", '"'))
+    if infer or schema is None:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    if columns:
+        df = df.select(*columns)
+    return df.limit(limit) if limit is not None else df

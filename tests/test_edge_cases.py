@@ -227,3 +227,11 @@ def test_window_revisions_and_freshness(spark):
 def test_barred_feature_rejected():
     with pytest.raises(ValueError):
         FeatureSpec(numeric=("days_scheduled", "days_real"))
+
+
+def test_trend_without_dedupe_counts_every_revision(spark, odd_dir):
+    from delayscope.plans import live as L
+    current = {r["window_start"]: r["n_markets"] for r in L.market_risk_trend(spark, odd_dir).collect()}
+    raw = {r["window_start"]: r["n_markets"] for r in L.market_risk_trend(spark, odd_dir, dedupe=False).collect()}
+    assert set(current) == set(raw) and all(raw[w] >= current[w] for w in current)
+    assert sum(raw.values()) > sum(current.values())

@@ -31,3 +31,14 @@ def test_ground_truth_csv_round_trip(spark):
     write_ground_truth(df, folder)
     back = sorted(tuple(r) for r in read_ground_truth(spark, folder).collect())
     assert back == sorted(rows)
+
+
+def test_csv_reader_variants(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Two made-up order lines.
+    with open(os.path.join(folder, "o.csv"), "w", encoding="latin-1") as fh:
+        fh.write("order_item_id,market,sales\n1,Europe,2.5\n2,LATAM,4.0\n")
+    inferred = read_orders_csv(spark, folder, infer=True)
+    assert dict(inferred.dtypes) == {"order_item_id": "int", "market": "string", "sales": "double"}
+    picked = read_orders_csv(spark, folder, schema=None, columns=["market"], limit=1)
+    assert picked.columns == ["market"] and picked.count() == 1
