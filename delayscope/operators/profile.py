@@ -7,8 +7,6 @@ by a reshaping of at most a few hundred result rows.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

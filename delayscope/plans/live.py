@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.dates import parse_iso_ts
 from delayscope.functions.scores import action_for, margin_for, risk_level_for
 from delayscope.operators import evaluate as E
 from delayscope.operators import monitor as M
