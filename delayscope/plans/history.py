@@ -377,7 +377,7 @@ def profile_order_history(spark: SparkSession, tables_dir: str, tol: float = 1e-
     return out
 
 
-# ----- reference answers (DuckDB) generated from the column lists -----------------------
+# ----- expected results (DuckDB SQL) generated from the column lists -----------------------
 
 def _null_profile_sql() -> str:
     from delayscope.sources.orders import ORDER_EXPORT_COLUMNS

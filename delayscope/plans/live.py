@@ -15,7 +15,7 @@ from delayscope.operators.ordered import materialise
 from delayscope.plans.common import distinct_outcomes, distinct_predictions, log, table
 from delayscope.sources.windows import parse_window_docs
 
-# DuckDB: the shared CTEs of the reference answers below.
+# DuckDB: the shared CTEs of the expected-result SQL below.
 _PAIRS_SQL = """
 WITH preds AS (SELECT DISTINCT * FROM risk_predictions),
 outs AS (SELECT DISTINCT * FROM delivery_outcomes),
@@ -407,7 +407,7 @@ def monitor_stream_health(spark: SparkSession, tables_dir: str, as_of: datetime
                            M.aggregate_freshness(docs, instant, 10), instant)
 
 
-# ----- reference answers (DuckDB) for the jobs above that have exact results -----------
+# ----- expected results (DuckDB SQL) for the jobs above that have exact results -----------
 
 _PRED_TIME_SQL = """
 WITH preds AS (SELECT DISTINCT * FROM risk_predictions),

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python over the same tables."""
+"""Jobs without expected-result SQL, checked against brute-force Python over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Order-history jobs against their DuckDB reference answers on the sample tables."""
+"""Order-history jobs against DuckDB statements of their expected results on the sample tables."""
 
 from __future__ import annotations
 
@@ -34,6 +34,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
+def test_matches_expected_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, d), sql, d)

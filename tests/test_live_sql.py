@@ -1,4 +1,4 @@
-"""Prediction-log, outcome and window-log jobs against their DuckDB reference answers."""
+"""Prediction-log, outcome and window-log jobs against DuckDB statements of their expected results."""
 
 from __future__ import annotations
 
@@ -35,10 +35,10 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
+def test_matches_expected_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, d), sql, d)
 
 
-def test_drift_matches_reference_sql(spark, sf_dir):
+def test_drift_matches_expected_sql(spark, sf_dir):
     assert_same_rows(L.prediction_drift_by_market(spark, sf_dir), L.PREDICTION_DRIFT_BY_MARKET_SQL, sf_dir)
