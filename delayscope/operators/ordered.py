@@ -106,3 +106,29 @@ def exact_roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
                  F.coalesce(F.col("_area"), F.lit(0.0))
                  / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
     return both.select(auc.alias("auc"), "n_pos", "n_neg")
+
+
+def positions_within(df: DataFrame, group: str, order: list) -> DataFrame:
+    """Add `position` (0, 1, ...) of each row within its `group`, in `order`.
+
+    A row_number() window would hold a whole group in one task. Here the rows
+    are sorted globally (range-partitioned over many tasks), each row is
+    tagged with its task and its place in the task, and the tagged rows are
+    checkpointed so the numbering is fixed. Task offsets (one row per task)
+    and group starts (one row per group) are then broadcast back.
+    """
+    tagged = materialise(
+        df.orderBy(F.col(group), *order)
+          .select("*", F.spark_partition_id().alias("_pid"),
+                  F.monotonically_increasing_id().alias("_mid")))
+    per_task = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per task: a bounded window.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    numbered = (tagged.join(F.broadcast(offsets), "_pid")
+                      .withColumn("_global", F.col("_offset") + local))
+    starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
+    return (numbered.join(F.broadcast(starts), group)
+                    .withColumn("position", F.col("_global") - F.col("_start"))
+                    .drop("_pid", "_mid", "_offset", "_global", "_start"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.hashing import hash_bucket
-from delayscope.operators.ordered import lower_medians, materialise
+from delayscope.operators.ordered import lower_medians, materialise, positions_within
 from delayscope.operators.profile import cardinality, value_frequencies
 
 ONE_HOT = "one_hot"
@@ -45,12 +45,12 @@ def indexes_from_vocabulary(freq: DataFrame) -> DataFrame:
     """Index the values of each column by falling frequency, ties by text.
 
     Non-null values get 0, 1, ... ; null (and any value unseen later) maps to
-    k, the number of non-null values. The ranking window holds one row per
-    distinct value of one column, the same vocabulary an indexer model keeps.
+    k, the number of non-null values. The numbering is distributed: no task
+    holds a whole column's vocabulary.
     """
-    order = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("value"))
-    ranked = (freq.filter(F.col("value").isNotNull())
-                  .withColumn("index", (F.row_number().over(order) - 1).cast("int")))
+    ranked = (positions_within(freq.filter(F.col("value").isNotNull()), "column_name",
+                               [F.desc("frequency"), F.asc("value")])
+              .withColumn("index", F.col("position").cast("int")).drop("position"))
     k = ranked.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
     nulls = (freq.filter(F.col("value").isNull()).select("column_name", "frequency"))
     # Every column gets its null row, with frequency 0 when it holds no null.

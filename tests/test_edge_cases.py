@@ -235,3 +235,15 @@ def test_trend_without_dedupe_counts_every_revision(spark, odd_dir):
     raw = {r["window_start"]: r["n_markets"] for r in L.market_risk_trend(spark, odd_dir, dedupe=False).collect()}
     assert set(current) == set(raw) and all(raw[w] >= current[w] for w in current)
     assert sum(raw.values()) > sum(current.values())
+
+
+def test_positions_within_groups_match_a_sort(spark):
+    from delayscope.operators.ordered import positions_within
+    rnd = random.Random(11)
+    rows = [(g, rnd.randint(1, 5), f"v{rnd.randint(0, 10**6)}") for g in ("a", "b", "c") for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, f int, v string").repartition(7)
+    got = positions_within(df, "g", [F.desc("f"), F.asc("v")]).collect()
+    for g in ("a", "b", "c"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        seen = sorted((r["position"], r["f"], r["v"]) for r in got if r["g"] == g)
+        assert [(p, f, v) for p, f, v in seen] == [(i, r[1], r[2]) for i, r in enumerate(mine)]
