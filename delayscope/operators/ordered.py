@@ -34,15 +34,24 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+RANGE_ROWS = 200_000
+
+
 def running_totals(counts: DataFrame, group: list[str], value: str, weights: list[str],
-                   buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+                   buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Add `<w>_before` for each weight column: its sum over smaller values in the group.
 
     `counts` must hold one row per (group, value) with non-null `value`.
     Also adds `<w>_total`, the group's total of each weight. `counts` is
-    checkpointed first, because three branches below read it.
+    checkpointed first, because three branches below read it. Without an
+    explicit `buckets`, the number of value ranges grows with the number of
+    counted values, so that a range holds about RANGE_ROWS values.
     """
-    df, keys = _with_group(materialise(counts), list(group))
+    counts = materialise(counts)
+    df, keys = _with_group(counts, list(group))
+    if buckets is None:
+        per_group = max(1, df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1)
+        buckets = min(100_000, max(16, -(-per_group // RANGE_ROWS)))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*keys).agg(
         F.percentile_approx(F.col(value), probs, accuracy).alias("_bounds"))
@@ -72,7 +81,7 @@ def running_totals(counts: DataFrame, group: list[str], value: str, weights: lis
 
 
 def lower_medians(long: DataFrame, group: str = "column_name", value: str = "value",
-                  buckets: int = 256) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Exact lower median per group: the smallest v with at least half the values <= v.
 
     `long` holds (group, value) rows; nulls and NaN are ignored. Returns
@@ -88,11 +97,11 @@ def lower_medians(long: DataFrame, group: str = "column_name", value: str = "val
 
 
 def exact_roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-                  buckets: int = 256) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Exact area under the ROC curve, ties counted one half, no binning.
 
     One row: auc (null when a class is absent), n_pos, n_neg. Work is spread
-    over `buckets` score ranges; only per-score counts are shuffled.
+    over score ranges (see running_totals); only per-score counts are shuffled.
     """
     per_score = scored.groupBy(score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
