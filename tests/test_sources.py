@@ -42,3 +42,11 @@ def test_csv_reader_variants(spark):
     assert dict(inferred.dtypes) == {"order_item_id": "int", "market": "string", "sales": "double"}
     picked = read_orders_csv(spark, folder, schema=None, columns=["market"], limit=1)
     assert picked.columns == ["market"] and picked.count() == 1
+
+
+def test_command_line_writes_a_job_result(spark, sf_dir):
+    from delayscope.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "rates")
+    main(["history.late_rate_by_shipping_mode", sf_dir, "--output", out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_dir}/order_items.parquet") \
+        .select("shipping_mode").distinct().count()
