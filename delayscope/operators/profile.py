@@ -34,13 +34,17 @@ def null_profile(df: DataFrame, top: int = 15) -> DataFrame:
                 .select("rank", "column_name", "null_count"))
 
 
-def late_rate_by(df: DataFrame, column: str, label: str = "late_delivery_risk") -> DataFrame:
-    """n, n_late and late_rate (mean label over non-null labels) per value of `column`."""
-    return (df.groupBy(column)
+def late_rate_by(df: DataFrame, column: str | list[str], label: str = "late_delivery_risk") -> DataFrame:
+    """n, n_late and late_rate (mean label over non-null labels) per value of `column`.
+
+    `column` may be a list, for a cross-tab of several categories.
+    """
+    keys = [column] if isinstance(column, str) else list(column)
+    return (df.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("n"),
                    F.count_if(F.col(label) == 1).cast("bigint").alias("n_late"),
                    F.avg(F.col(label).cast("double")).alias("late_rate"))
-              .orderBy(F.desc_nulls_last("late_rate"), F.asc(column)))
+              .orderBy(F.desc_nulls_last("late_rate"), *[F.asc(k) for k in keys]))
 
 
 def values_as_text(df: DataFrame, columns: list[str]) -> DataFrame:

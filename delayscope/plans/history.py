@@ -218,6 +218,19 @@ def late_rate_by_order_region(spark: SparkSession, tables_dir: str) -> DataFrame
 LATE_RATE_BY_ORDER_REGION_SQL = LATE_RATE_BY_SHIPPING_MODE_SQL.replace("shipping_mode", "order_region")
 
 
+def late_rate_by_segment_and_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of late lines per (customer segment, shipping mode), to see which pairs drive lateness."""
+    return P.late_rate_by(order_export(spark, tables_dir), ["customer_segment", "shipping_mode"])
+
+
+LATE_RATE_BY_SEGMENT_AND_MODE_SQL = """
+SELECT customer_segment, shipping_mode, count(*) AS n,
+       CAST(count(*) FILTER (WHERE late_delivery_risk = 1) AS BIGINT) AS n_late,
+       avg(CAST(late_delivery_risk AS DOUBLE)) AS late_rate
+FROM order_items GROUP BY customer_segment, shipping_mode
+"""
+
+
 def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of each categorical feature, null counted as a value."""
     from delayscope.spec import CATEGORICAL

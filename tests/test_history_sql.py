@@ -20,6 +20,7 @@ CASES = [
     (H.label_balance, H.LABEL_BALANCE_SQL),
     (H.late_rate_by_shipping_mode, H.LATE_RATE_BY_SHIPPING_MODE_SQL),
     (H.late_rate_by_order_region, H.LATE_RATE_BY_ORDER_REGION_SQL),
+    (H.late_rate_by_segment_and_mode, H.LATE_RATE_BY_SEGMENT_AND_MODE_SQL),
     (H.column_cardinality, H.COLUMN_CARDINALITY_SQL),
     (H.market_sales_summary, H.MARKET_SALES_SUMMARY_SQL),
     (H.profit_summary, H.PROFIT_SUMMARY_SQL),
