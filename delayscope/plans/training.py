@@ -258,3 +258,36 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_dir: str | None
     before = MD.score(model, test).select("order_item_id", F.col("late_prob").alias("late_prob_before"))
     after = MD.score(reloaded, test).select("order_item_id", F.col("late_prob").alias("late_prob_after"))
     return before.join(after, "order_item_id")
+
+
+# The four shipping modes of the order history, fastest last.
+SHIPPING_MODES = ("Standard Class", "Second Class", "First Class", "Same Day")
+
+
+def scenario_sensitivity(spark: SparkSession, tables_dir: str,
+                         modes: tuple[str, ...] = SHIPPING_MODES,
+                         params: MD.ForestParams = MD.ForestParams()) -> DataFrame:
+    """How each entered scenario's late probability changes when only its shipping mode changes.
+
+    Every scenario is scored as entered and once per mode in `modes` (each
+    scenario row becomes len(modes) rows; no join). Returns the entered mode
+    and probability, the mode with the lowest late probability (ties to the
+    earlier mode in `modes`), that probability and the reduction it offers.
+    """
+    model, _ = fitted_model(spark, tables_dir, params)
+    scenarios = table(spark, tables_dir, "order_scenarios").withColumn(
+        "discount_ratio", discount_ratio("discount", "price"))
+    entered = MD.score(model, scenarios).select(
+        "scenario_id", F.col("shipping_mode").alias("entered_mode"),
+        F.col("late_prob").alias("entered_late_prob"))
+    options = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(m).alias("mode")) for i, m in enumerate(modes)])
+    variants = (scenarios.withColumn("option", F.explode(options))
+                         .withColumn("shipping_mode", F.col("option.mode")))
+    scored = MD.score(model, variants).select("scenario_id", "option", "late_prob")
+    best = scored.groupBy("scenario_id").agg(
+        F.min(F.struct("late_prob", F.col("option.rank").alias("rank"), F.col("option.mode").alias("mode")))
+         .alias("b"))
+    return (entered.join(best, "scenario_id")
+                   .select("scenario_id", "entered_mode", "entered_late_prob",
+                           F.col("b.mode").alias("best_mode"), F.col("b.late_prob").alias("best_late_prob"),
+                           (F.col("entered_late_prob") - F.col("b.late_prob")).alias("reduction")))

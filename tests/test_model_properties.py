@@ -104,3 +104,21 @@ def test_tuning_after_an_observed_query(spark, small_dir):
     _observe_something(spark)
     rows = T.tune_delay_model(spark, small_dir, model_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/m").collect()
     assert len(rows) == 4
+
+
+def test_scenario_sensitivity_picks_the_lowest_risk_mode(spark, small_dir):
+    from delayscope.operators import model as MD
+    from pyspark.sql import functions as F
+    got = {r["scenario_id"]: r for r in T.scenario_sensitivity(spark, small_dir).collect()}
+    scenarios = spark.read.parquet(f"{small_dir}/order_scenarios.parquet")
+    assert set(got) == {r["scenario_id"] for r in scenarios.select("scenario_id").collect()}
+    model, _ = T.fitted_model(spark, small_dir)
+    for mode in T.SHIPPING_MODES:
+        probs = MD.score(model, scenarios.withColumn("shipping_mode", F.lit(mode))
+                         .withColumn("discount_ratio", F.when(F.col("price") > 0, F.col("discount") / F.col("price"))
+                                     .otherwise(0.0))).select("scenario_id", "late_prob").collect()
+        for r in probs:
+            assert got[r["scenario_id"]]["best_late_prob"] <= r["late_prob"] + 1e-12
+    for r in got.values():
+        assert r["best_mode"] in T.SHIPPING_MODES
+        assert math.isclose(r["reduction"], r["entered_late_prob"] - r["best_late_prob"], abs_tol=1e-12)
