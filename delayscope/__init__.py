@@ -11,6 +11,8 @@ Layout:
     operators/  DataFrame -> DataFrame building blocks
     plans/      named jobs that read a table folder and return a DataFrame
     streaming/  Structured Streaming scorer and window aggregate
+
+Run a job from the command line with `python -m delayscope <module>.<job> <tables_dir>`.
 """
 
 __version__ = "0.1.0"
