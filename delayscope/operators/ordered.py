@@ -1,11 +1,9 @@
 """Exact order statistics without funnelling a column through one task.
 
 A running total over a sorted column is normally a window with no partition
-key, which Spark evaluates in a single task. Here the value range is first cut
-into `buckets` ranges at approximate quantiles (a mergeable sketch), bucket
-totals are summed (at most groups x buckets rows, broadcast back), and the
-running total is finished inside each bucket in parallel. The result is exact;
-the sketch only decides how evenly the work is spread.
+key, which Spark evaluates in a single task. Here the rows are sorted once over
+many tasks, running totals are taken within each task's range, and the totals
+of earlier tasks (one row per task and group) are added.
 """
 
 from __future__ import annotations
@@ -34,54 +32,33 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-RANGE_ROWS = 200_000
-
-
-def running_totals(counts: DataFrame, group: list[str], value: str, weights: list[str],
-                   buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
+def running_totals(counts: DataFrame, group: list[str], value: str, weights: list[str]) -> DataFrame:
     """Add `<w>_before` for each weight column: its sum over smaller values in the group.
 
     `counts` must hold one row per (group, value) with non-null `value`.
-    Also adds `<w>_total`, the group's total of each weight. `counts` is
-    checkpointed first, because three branches below read it. Without an
-    explicit `buckets`, the number of value ranges grows with the number of
-    counted values, so that a range holds about RANGE_ROWS values.
+    Also adds `<w>_total`, the group's total of each weight. The sorted rows
+    are checkpointed with the number of their task, which fixes the ranges.
     """
-    counts = materialise(counts)
     df, keys = _with_group(counts, list(group))
-    if buckets is None:
-        per_group = max(1, df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1)
-        buckets = min(100_000, max(16, -(-per_group // RANGE_ROWS)))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value), probs, accuracy).alias("_bounds"))
-    binned = (df.join(F.broadcast(bounds), keys)
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
-                .drop("_bounds"))
-    per_bucket = binned.groupBy(*keys, "_bucket").agg(
-        *[F.sum(w).alias(f"_{w}_bucket") for w in weights])
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = materialise(df.orderBy(*keys, value).withColumn("_range", F.spark_partition_id()))
+    per_range = ranges.groupBy(*keys, "_range").agg(*[F.sum(w).alias(f"_{w}_range") for w in weights])
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    offsets = per_bucket.select(
-        *keys, "_bucket",
-        *[F.coalesce(F.sum(f"_{w}_bucket").over(earlier), F.lit(0)).alias(f"_{w}_offset")
-          for w in weights],
-        *[F.sum(f"_{w}_bucket").over(whole).alias(f"{w}_total") for w in weights])
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(
+    offsets = per_range.select(
+        *keys, "_range",
+        *[F.coalesce(F.sum(f"_{w}_range").over(earlier), F.lit(0)).alias(f"_{w}_offset") for w in weights],
+        *[F.sum(f"_{w}_range").over(whole).alias(f"{w}_total") for w in weights])
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
-    out = binned.join(F.broadcast(offsets), [*keys, "_bucket"])
+    out = ranges.select("*", *[F.coalesce(F.sum(w).over(inside), F.lit(0)).alias(f"_{w}_inside")
+                               for w in weights]).join(offsets, [*keys, "_range"])
     for w in weights:
-        out = out.withColumn(
-            f"{w}_before",
-            F.col(f"_{w}_offset") + F.coalesce(F.sum(w).over(inside), F.lit(0)))
-    drop = ["_bucket", *[f"_{w}_offset" for w in weights]]
-    if not group:
-        drop.append(_G)
-    return out.drop(*drop)
+        out = out.withColumn(f"{w}_before", F.col(f"_{w}_offset") + F.col(f"_{w}_inside"))
+    drop = ["_range", *[f"_{w}_{part}" for w in weights for part in ("offset", "inside")]]
+    return out.drop(*drop) if group else out.drop(*drop, _G)
 
 
-def lower_medians(long: DataFrame, group: str = "column_name", value: str = "value",
-                  buckets: int | None = None) -> DataFrame:
+def lower_medians(long: DataFrame, group: str = "column_name", value: str = "value") -> DataFrame:
     """Exact lower median per group: the smallest v with at least half the values <= v.
 
     `long` holds (group, value) rows; nulls and NaN are ignored. Returns
@@ -89,24 +66,23 @@ def lower_medians(long: DataFrame, group: str = "column_name", value: str = "val
     """
     vals = long.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     counts = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
-    ranked = running_totals(counts, [group], value, ["n"], buckets=buckets)
+    ranked = running_totals(counts, [group], value, ["n"])
     target = F.ceil(F.col("n_total") / F.lit(2.0))
     return (ranked.filter((F.col("n_before") < target) & (F.col("n_before") + F.col("n") >= target))
                   .select(group, F.col(value).cast("double").alias("median"),
                           F.col("n_total").cast("bigint").alias("n_values")))
 
 
-def exact_roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-                  buckets: int | None = None) -> DataFrame:
+def exact_roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact area under the ROC curve, ties counted one half, no binning.
 
     One row: auc (null when a class is absent), n_pos, n_neg. Work is spread
-    over score ranges (see running_totals); only per-score counts are shuffled.
+    over ranges of the sorted scores (see running_totals); only per-score counts are shuffled.
     """
     per_score = scored.groupBy(score).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("neg"))
-    ranked = running_totals(per_score, [], score, ["neg"], buckets=buckets)
+    ranked = running_totals(per_score, [], score, ["neg"])
     both = ranked.agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_area"),
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),

@@ -121,7 +121,7 @@ def test_running_totals_match_brute_force(spark):
     rows = [(g, float(v), rnd.randint(0, 5)) for g in ("x", "y") for v in rnd.sample(range(1000), 300)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
     got = {(r["g"], r["v"]): (r["w_before"], r["w_total"]) for r in
-           running_totals(df, ["g"], "v", ["w"], buckets=16).collect()}
+           running_totals(df, ["g"], "v", ["w"]).collect()}
     for g in ("x", "y"):
         mine = sorted((v, w) for gg, v, w in rows if gg == g)
         total = sum(w for _, w in mine)
@@ -134,7 +134,7 @@ def test_running_totals_match_brute_force(spark):
 def test_exact_auc_matches_pair_count(spark):
     rnd = random.Random(3)
     rows = [(round(rnd.random(), 2), rnd.randint(0, 1)) for _ in range(400)]  # rounding makes ties
-    got = exact_roc_auc(spark.createDataFrame(rows, "score double, label int"), buckets=8).first()
+    got = exact_roc_auc(spark.createDataFrame(rows, "score double, label int")).first()
     pos = [s for s, y in rows if y == 1]
     neg = [s for s, y in rows if y == 0]
     want = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
