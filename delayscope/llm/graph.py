@@ -29,12 +29,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         hooks = materialise(edges.groupBy("a").agg(F.min("b").alias("root")))
         while True:
             up = hooks.select(F.col("a").alias("root"), F.col("root").alias("higher"))
-            hooks = materialise(hooks.join(up, "root", "left").select(
-                "a", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
-            if hooks.filter("moved").isEmpty():
+            if hooks.join(up, "root", "left_semi").isEmpty():
                 break
-            hooks = hooks.drop("moved")
-        hooks = hooks.select("a", "root")
+            hooks = materialise(hooks.join(up, "root", "left").select("a", F.coalesce("higher", "root").alias("root")))
         if labels is None:
             labels = hooks.select(F.col("a").alias("node"), F.col("root").alias("component"))
         else:
@@ -42,8 +39,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             labels = materialise(
                 labels.join(up, "component", "left")
                       .select("node", F.coalesce("higher", "component").alias("component"))
-                      .unionByName(hooks.select(F.col("a").alias("node"), F.col("root").alias("component")))
-                      .groupBy("node").agg(F.min("component").alias("component")))
+                      .unionByName(hooks.select(F.col("a").alias("node"), F.col("root").alias("component"))))
         above = hooks.select(F.col("a"), F.col("root").alias("ra"))
         below = hooks.select(F.col("a").alias("b"), F.col("root").alias("rb"))
         edges = materialise(oriented(

@@ -12,8 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: A source gives at most this many times its own size.
 MOST_REPEATS = 3
-LEVEL_BITS = 12
-LEVELS = 3
+LEVEL_BITS = 14
+LEVELS = 2
 
 
 def word_count(text: Column) -> Column:
