@@ -192,18 +192,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Band groups that are not yet one component, each set of members once.
     labelled = members.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component"))
-    open_groups = (labelled.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).filter("low < high")
-        .groupBy("n", "members").agg(F.min("band").alias("band")))
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    tiled = (labelled.join(open_groups.select("band", tiles.alias("tiles")), "band")
-                     .withColumn("tile", F.expr("cast(pmod(xxhash64(id, 1), tiles) as int)"))
-                     .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-                     .select("id", "component", "band", F.least("tile", "other").alias("row"),
-                             F.greatest("tile", "other").alias("col")))
-    rest = (tiled.join(sets, "id").groupBy("band", "row", "col")
-                 .applyInArrow(_joined(percent), "a bigint, b bigint"))
+    shares = labelled.groupBy("band", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
+    open_groups = (shares.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_components"), F.sum("n").alias("n"), F.max("n").alias("n_main"),
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("members").alias("members"))
+        .filter("n_components > 1").groupBy("n", "members").agg(F.min(F.struct("band", "main", "n_main")).alias("g")))
+    # Members outside a group's main component meet all its members, tile by tile.
+    sides = labelled.join(open_groups.select(
+        "g.band", "g.main", F.ceil(F.col("n") / TILE).alias("cols"),
+        F.ceil((F.col("n") - F.col("g.n_main")) / TILE).alias("rows")), "band")
+    whole = sides.withColumn("col", F.expr("pmod(xxhash64(id, 1), cols)")).withColumn("row", F.explode(F.expr("sequence(0L, rows - 1)")))
+    outside = (sides.filter("component <> main").withColumn("row", F.expr("pmod(xxhash64(id, 2), rows)"))
+                    .withColumn("col", F.explode(F.expr("sequence(0L, cols - 1)")))
+                    .filter("col <> pmod(xxhash64(id, 1), cols) or rows > 1"))
+    tiled = whole.unionByName(outside).select("id", "component", "band", "row", "col").distinct()
+    rest = materialise(tiled.join(sets, "id").groupBy("band", "row", "col")
+                            .applyInArrow(_joined(percent), "a bigint, b bigint"))
     labels = components(led.unionByName(rest))
     names = classes.select("n_shingles", "digest_a", "digest_b", F.col("rep").alias("node")).join(labels, "node", "left")
     names = names.select("n_shingles", "digest_a", "digest_b", F.coalesce("component", "node").alias("found"))
