@@ -115,8 +115,8 @@ def validate_live_predictions(spark: SparkSession, tables_dir: str, report: bool
         for name, df in (("late share by market", market_predicted_vs_actual(spark, tables_dir)),
                          ("unmatched", unmatched_predictions(spark, tables_dir)),
                          ("per-class report", E.classification_report(counts))):
-            rows = df.limit(1000).collect()
-            log.warning("%s: %s", name, [r.asDict() for r in rows])
+            for row in df.toLocalIterator():
+                log.warning("%s: %s", name, row.asDict())
     return E.binary_metrics(counts)
 
 
