@@ -27,7 +27,7 @@ from delayscope.llm.store import stored
 
 #: Share of the repeat length that the cover may use as its period.
 PERIOD_SHARE = 0.8
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 #: Segments start where the hash of the next MARK bytes is a multiple of SEGMENT.
 MARK, SEGMENT = 24, 192
 #: Bytes of text behind one bucket of sample keys.
