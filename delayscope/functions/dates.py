@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Layout of order and ship dates in the order export (24-hour clock, UTC).
 ORDER_DATE_FORMAT = "M/d/yyyy H:mm"
-# ISO-8601 without zone, with an optional fraction of a second (1 to 6 digits).
+# ISO-8601 without zone, with an optional fraction of a second.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
@@ -24,8 +24,11 @@ def parse_order_ts(c: Column | str, fmt: str = ORDER_DATE_FORMAT) -> Column:
 
 
 def parse_iso_ts(c: Column | str) -> Column:
-    """ISO-8601 text (yyyy-MM-ddTHH:mm:ss, optional fraction, UTC) to timestamp, else null."""
-    return F.try_to_timestamp(_col(c), F.lit(ISO_FORMAT))
+    """ISO-8601 text (yyyy-MM-ddTHH:mm:ss, optional fraction, UTC) to timestamp, else null.
+
+    Timestamps hold microseconds; further digits of the fraction are cut off.
+    """
+    return F.try_to_timestamp(F.regexp_replace(_col(c), r"(\.\d{6})\d+$", "$1"), F.lit(ISO_FORMAT))
 
 
 def time_parts(ts: Column | str) -> list[Column]:

@@ -132,16 +132,20 @@ def roc_auc(pairs: DataFrame, score: str = "late_prob", label: str = "actual_lat
 
 def roc_auc_binned(pairs: DataFrame, score: str = "late_prob", label: str = "actual_late",
                    num_bins: int = 1000) -> DataFrame:
-    """ROC AUC from at most `num_bins` thresholds with MLlib's evaluator; exact class counts."""
+    """ROC AUC from at most `num_bins` thresholds with MLlib's evaluator; exact class counts.
+
+    Scores from 0 to 1 are put into equal bins first: the evaluator's own
+    binning may leave up to twice as many thresholds.
+    """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    data = pairs.select(F.col(score).cast("double").alias("score"),
-                        F.col(label).cast("double").alias("label"))
+    binned = F.least(F.floor(F.col(score).cast("double") * num_bins), F.lit(num_bins - 1)) / num_bins
+    data = pairs.select(binned.cast("double").alias("score"), F.col(label).cast("double").alias("label"))
     counts = data.agg(F.count_if(F.col("label") == 1).alias("n_pos"),
                       F.count_if(F.col("label") == 0).alias("n_neg")).first()
     auc = None
     if counts["n_pos"] > 0 and counts["n_neg"] > 0:
         ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                           metricName="areaUnderROC", numBins=num_bins)
+                                           metricName="areaUnderROC", numBins=0)
         auc = float(ev.evaluate(data))
     return pairs.sparkSession.createDataFrame(
         [(auc, int(counts["n_pos"]), int(counts["n_neg"]))], "auc double, n_pos bigint, n_neg bigint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +63,8 @@ def _instant(as_of: datetime | str | Column) -> Column:
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, datetime):
-        return F.lit(as_of).cast("timestamp")
+        # Without a zone it is UTC, whatever zone this machine is in.
+        as_of = (as_of.astimezone(timezone.utc) if as_of.tzinfo else as_of).replace(tzinfo=None).isoformat(" ")
     return F.to_timestamp(F.lit(as_of))
 
 

@@ -51,7 +51,7 @@ def indexes_from_vocabulary(freq: DataFrame) -> DataFrame:
     ranked = (positions_within(freq.filter(F.col("value").isNotNull()), "column_name",
                                [F.desc("frequency"), F.asc("value")])
               .withColumn("index", F.col("position").cast("int")).drop("position"))
-    k = ranked.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
+    k = freq.groupBy("column_name").agg(F.count("value").cast("int").alias("k"))
     nulls = (freq.filter(F.col("value").isNull()).select("column_name", "frequency"))
     # Every column gets its null row, with frequency 0 when it holds no null.
     null_rows = (k.join(nulls, "column_name", "left")
@@ -71,8 +71,7 @@ def one_hot_slots(features: DataFrame, indexes: DataFrame, plan: DataFrame,
     """
     hot_cols = plan.filter(F.col("encoding") == ONE_HOT).select("column_name")
     hot_idx = indexes.join(F.broadcast(hot_cols), "column_name", "left_semi")
-    sizes = hot_idx.filter(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("int").alias("size"))
+    sizes = hot_idx.groupBy("column_name").agg(F.count("value").cast("int").alias("size"))
     slots = hot_idx.filter(F.col("value").isNotNull()).select("column_name", "value", F.col("index").alias("slot"))
     cols = [r for r in features.columns if r != key]
     long = (features.select(key, F.explode(F.array(*[

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayscope.operators.ordered import materialise
+
 
 def _unpivot_row(df: DataFrame, names: list[str], value_name: str) -> DataFrame:
     """One-row frame with one column per name -> (column_name, value) rows."""
@@ -64,9 +66,11 @@ def value_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact distinct values per column, counting null as one more value."""
-    return (value_frequencies(df, columns)
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
+    """Exact distinct values per column, counting null as one more value; 0 for a table without rows."""
+    counts = value_frequencies(df, columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0).cast("bigint")).alias("distinct_values"))
 
 
 def _pearson(x: str, y: str):
@@ -77,48 +81,54 @@ def _pearson(x: str, y: str):
     return F.try_divide(sxy, F.sqrt(sxx * syy))
 
 
-_MOMENT_SCHEMA = ("col_a string, col_b string, n long, mean_a double, mean_b double, "
-                  "m2_a double, m2_b double, c_ab double")
+_MOMENTS = ["n", "mean_a", "mean_b", "m2_a", "m2_b", "c_ab", "min_a", "max_a", "min_b", "max_b"]
+_MOMENT_SCHEMA = "col_a string, col_b string, n long, " + ", ".join(f"{m} double" for m in _MOMENTS[1:])
 
 
-def _partition_moments(columns: list[str]):
-    """mapInPandas function: centred co-moments of every column pair in one partition.
+def _partition_moments(columns: list[str], names: list[str]):
+    """mapInArrow function: centred co-moments of every column pair in one partition.
 
-    For each pair it keeps rows where both values are present (the `_null_*`
-    flags mark SQL nulls, so a NaN value stays a value) and emits n, both
-    means, both sums of squared deviations and the sum of cross deviations.
-    Centring on each batch's own means keeps the sums numerically stable.
-    Everything the function needs is defined inside it, so it is shipped to
-    the executors by value.
+    For each pair it keeps rows where both values are present (a NaN is a
+    value) and emits the fields `names`: n, both means, both sums of squared
+    deviations, the sum of cross deviations and both ranges. Centring on each
+    batch's own means keeps the sums numerically stable. Everything the
+    function needs is defined inside it, so it is shipped to the executors by
+    value.
     """
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
 
-    def merge(p, q):
-        # Combine two groups' (n, mean_a, mean_b, m2_a, m2_b, c_ab).
-        n = p[0] + q[0]
-        da, db = q[1] - p[1], q[2] - p[2]
-        f = p[0] * q[0] / n
-        return [n, p[1] + da * q[0] / n, p[2] + db * q[0] / n,
-                p[3] + q[3] + da * da * f, p[4] + q[4] + db * db * f, p[5] + q[5] + da * db * f]
-
     def run(batches):
-        import pandas as pd
+        import numpy as np
+        import pyarrow as pa
+
+        def merge(p, q):
+            n = p[0] + q[0]
+            da, db = q[1] - p[1], q[2] - p[2]
+            f = p[0] * q[0] / n
+            return [n, p[1] + da * q[0] / n, p[2] + db * q[0] / n,
+                    p[3] + q[3] + da * da * f, p[4] + q[4] + db * db * f, p[5] + q[5] + da * db * f,
+                    np.fmin(p[6], q[6]), np.maximum(p[7], q[7]), np.fmin(p[8], q[8]), np.maximum(p[9], q[9])]
 
         acc = {}
-        for pdf in batches:
-            x = pdf[columns].to_numpy(dtype="float64")
-            present = ~pdf[[f"_null_{c}" for c in columns]].to_numpy(dtype=bool)
+        for batch in batches:
+            x = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            present = [c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]
             for i, j in pairs:
-                m = present[:, i] & present[:, j]
+                m = present[i] & present[j]
                 if not m.any():
                     continue
-                a, b = x[m, i], x[m, j]
+                a, b = x[i][m], x[j][m]
                 ma, mb = a.mean(), b.mean()
                 da, db = a - ma, b - mb
-                part = [int(a.size), ma, mb, float(da @ da), float(db @ db), float(da @ db)]
+                # As in Spark, NaN is above every number: it can be a maximum only.
+                part = [int(a.size), ma, mb, da @ da, db @ db, da @ db,
+                        np.fmin.reduce(a), a.max(), np.fmin.reduce(b), b.max()]
                 acc[(i, j)] = merge(acc[(i, j)], part) if (i, j) in acc else part
-        rows = [(columns[i], columns[j], *v) for (i, j), v in acc.items()]
-        yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "mean_a", "mean_b", "m2_a", "m2_b", "c_ab"])
+        fields = {"col_a": pa.array([columns[i] for i, _ in acc], pa.string()),
+                  "col_b": pa.array([columns[j] for _, j in acc], pa.string())}
+        for k, name in enumerate(names):
+            fields[name] = pa.array([v[k] for v in acc.values()], pa.int64() if k == 0 else pa.float64())
+        yield pa.RecordBatch.from_pydict(fields)
 
     return run
 
@@ -126,29 +136,30 @@ def _partition_moments(columns: list[str]):
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """All ordered pairs (col_a, col_b) with their Pearson correlation, in one scan.
 
-    Pairwise deletion of nulls; null when fewer than two rows or zero variance.
-    Each task reduces its rows to co-moments per pair (numpy, vectorised);
-    Spark then merges the per-task moments exactly, so the result does not
-    depend on partitioning and only (tasks x pairs) rows are shuffled.
+    Pairwise deletion of nulls; null when fewer than two rows or when either
+    side is constant; NaN when a NaN takes part. Each task reduces its rows to
+    co-moments per pair (numpy, vectorised), which are stored; Spark then
+    merges them exactly, so the result does not depend on partitioning and
+    only (tasks x pairs) rows are shuffled.
     """
-    from delayscope.operators.partitioning import spread
-
-    data = spread(df.select(*[F.col(c).cast("double").alias(c) for c in columns],
-                            *[F.col(c).isNull().alias(f"_null_{c}") for c in columns]))
-    parts = data.mapInPandas(_partition_moments(columns), _MOMENT_SCHEMA)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    parts = materialise(data.mapInArrow(_partition_moments(columns, _MOMENTS), _MOMENT_SCHEMA))
     totals = parts.groupBy("col_a", "col_b").agg(
         F.sum("n").alias("n_all"),
+        ((F.max("max_a") > F.min("min_a")) & (F.max("max_b") > F.min("min_b"))).alias("varies"),
         (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("mean_a_all"),
         (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("mean_b_all"))
     merged = (parts.join(F.broadcast(totals), ["col_a", "col_b"])
-                   .groupBy("col_a", "col_b", "n_all").agg(
+                   .groupBy("col_a", "col_b", "n_all", "varies").agg(
                        F.sum(F.col("m2_a") + F.col("n") * (F.col("mean_a") - F.col("mean_a_all")) ** 2).alias("ss_a"),
                        F.sum(F.col("m2_b") + F.col("n") * (F.col("mean_b") - F.col("mean_b_all")) ** 2).alias("ss_b"),
                        F.sum(F.col("c_ab") + F.col("n") * (F.col("mean_a") - F.col("mean_a_all"))
                              * (F.col("mean_b") - F.col("mean_b_all"))).alias("cross")))
-    defined = (F.col("n_all") >= 2) & (F.col("ss_a") > 0) & (F.col("ss_b") > 0)
-    corr = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
-        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cross") / F.sqrt(F.col("ss_a") * F.col("ss_b")))))
+    ratio = F.try_divide("cross", F.sqrt(F.col("ss_a") * F.col("ss_b")))
+    defined = (F.col("n_all") >= 2) & F.col("varies") & ratio.isNotNull()
+    corr = (F.when(defined & F.isnan(ratio), F.lit(float("nan")))
+             .when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0))
+             .when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))))
     found = merged.select("col_a", "col_b", corr.alias("corr"))
     both = found.unionByName(found.filter(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"))

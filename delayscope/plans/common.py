@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from delayscope.operators.history import distinct_lines, typed_orders
-from delayscope.session import ensure_utc
+from delayscope.session import ensure_settings
 from delayscope.sources.orders import read_order_export
 from delayscope.sources.tables import read_table
 
@@ -16,7 +16,7 @@ log = logging.getLogger("delayscope")
 
 def order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All order_items rows as exported, repeats included."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     return read_order_export(spark, tables_dir)
 
 
@@ -26,7 +26,7 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_settings(spark)
     return read_table(spark, tables_dir, name)
 
 

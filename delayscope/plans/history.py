@@ -10,7 +10,7 @@ from delayscope.functions.ratios import recomputed_ratio
 from delayscope.operators import history as H
 from delayscope.operators import profile as P
 from delayscope.plans.common import log, order_export, order_lines
-from delayscope.session import work_path
+from delayscope.session import new_work_path
 from delayscope.sources.tables import write_table
 from delayscope.spec import NUMERIC
 
@@ -162,9 +162,8 @@ def ingest_order_history(spark: SparkSession, tables_dir: str, output_path: str
         log.warning("order export: %d rows, %d repeated rows dropped",
                     counts["rows"], counts["rows"] - counts["lines"])
         log.warning("order dates that failed to parse: %d", H.order_date_failures(typed).count())
-    owned = output_path is None
-    output_path = output_path or work_path(spark, "tables", "order_history")
-    write_table(table, output_path, mode="overwrite" if owned else "errorifexists")
+    output_path = output_path or new_work_path(spark, "tables", "order_history")
+    write_table(table, output_path)
     return spark.read.parquet(output_path)
 
 
@@ -305,33 +304,37 @@ FROM order_items ORDER BY order_item_id LIMIT 20
 def export_ground_truth(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Delivered outcome per order line, written as header CSV and read back.
 
-    `output_path` defaults to a folder below the shared checkpoint folder.
-    Text is kept exactly (no whitespace trimming); nulls are written as \\N.
+    `output_path` defaults to a new folder below the shared checkpoint folder.
+    Text is kept exactly, line breaks included; a null is an empty field, an
+    empty text a quoted one.
     """
     lines = H.distinct_lines(order_export(spark, tables_dir))
     truth = lines.select("order_item_id", "order_id",
                          F.col("late_delivery_risk").cast("int").alias("actual_late"),
                          "market", "delivery_status")
-    owned = output_path is None
-    output_path = output_path or work_path(spark, "tables", "ground_truth")
-    write_ground_truth(truth, output_path, overwrite=owned)
+    output_path = output_path or new_work_path(spark, "tables", "ground_truth")
+    write_ground_truth(truth, output_path)
     return read_ground_truth(spark, output_path)
 
 
-# Header CSV that keeps text exactly: no whitespace trimming, and nulls written
-# as \N so that an empty string stays an empty string.
+# Header CSV that keeps text exactly: no whitespace trimming, quotes doubled
+# inside quotes, line breaks allowed (so each file is read by one task).
 _CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+                "ignoreTrailingWhiteSpace": "false", "escape": '"', "multiLine": "true"}
 GROUND_TRUTH_SCHEMA = ("order_item_id bigint, order_id bigint, actual_late int, market string, "
                        "delivery_status string")
 
 
-def write_ground_truth(truth: DataFrame, path: str, overwrite: bool = False) -> None:
-    truth.write.mode("overwrite" if overwrite else "errorifexists").options(**_CSV_OPTIONS).csv(path)
+def write_ground_truth(truth: DataFrame, path: str) -> None:
+    truth.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_ground_truth(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**_CSV_OPTIONS).schema(GROUND_TRUTH_SCHEMA).csv(path)
+    # The reader takes "" for null, so a quoted empty text is read as a mark first.
+    mark = "\0empty\0"
+    rows = spark.read.options(**_CSV_OPTIONS).option("emptyValue", mark).schema(GROUND_TRUTH_SCHEMA).csv(path)
+    return rows.select(*[F.when(F.col(c) != mark, F.col(c)).when(F.col(c) == mark, "").alias(c)
+                         if t == "string" else c for c, t in rows.dtypes])
 
 
 EXPORT_GROUND_TRUTH_SQL = """

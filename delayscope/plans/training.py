@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -19,19 +18,16 @@ from delayscope.operators.prepare import class_weights, split_buckets
 from delayscope.operators.history import safe_features
 from delayscope.plans.common import log, order_lines, table
 from delayscope.plans.history import safe_feature_table
-from delayscope.session import work_path
+from delayscope.session import new_work_path
 from delayscope.sources.model_io import load_model, save_metrics, save_model
+from delayscope.sources.tables import table_path, table_version
 from delayscope.spec import DEFAULT_SPEC, FeatureSpec
 
-# Fitted models of this process, keyed by application, data folder and settings,
+# Fitted models of this process, keyed by application, data files and settings,
 # so that the jobs explaining or applying a model do not refit it.
 _FITTED: dict[tuple, tuple[PipelineModel, dict[str, str]]] = {}
 
 
-def default_model_dir(spark: SparkSession, name: str = "delay_model") -> str:
-    return work_path(spark, "models", name)
-
-
 def split_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct order lines with the features of `spec` and a hashed 80/20 train/test split."""
     return split_buckets(safe_features(order_lines(spark, tables_dir), spec))
@@ -43,32 +39,51 @@ def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEF
     return class_weights(train, spec.label)
 
 
-def fitted_model_dir(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
-                     spec: FeatureSpec = DEFAULT_SPEC) -> str:
-    """Where `fitted_model` saves the pipeline for this data folder and these settings."""
-    tag = hashlib.sha1(repr((tables_dir.rstrip("/"), params, spec)).encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"delay_model-{tag}")
+def require_values(train: DataFrame, columns: tuple[str, ...]) -> None:
+    """Fail with the names of the columns that hold no value at all: they have no median."""
+    counts = train.agg(*[F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in columns]).first()
+    empty = [c for c in columns if not counts[c]]
+    if empty:
+        raise ValueError(f"no training line has a value in: {', '.join(empty)}")
 
 
-def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
-                 spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
-    """The pipeline fitted on the training lines of `tables_dir`, as saved and loaded back.
+def _model_key(spark: SparkSession, tables_dir: str, params: MD.ForestParams, spec: FeatureSpec) -> tuple:
+    version = table_version(spark, table_path(tables_dir, "order_items"))
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), version, params, spec
 
-    Fitted once per process. Scoring always uses the saved model: it is what
-    the stream scorer and other processes load, and unlike the object just
-    fitted it carries no training summary tied to this session.
+
+def fit_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+              params: MD.ForestParams = MD.ForestParams(),
+              spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
+    """Fit the pipeline on the training lines, save it to `model_dir` and load it back.
+
+    Scoring always uses the saved model: it is what the stream scorer and
+    other processes load, and unlike the object just fitted it carries no
+    training summary tied to this session.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), params, spec)
-    if key not in _FITTED:
-        train = training_lines(spark, tables_dir, spec)
-        encodings = MD.decide_encodings(train, spec)
-        fitted = MD.fit_forest(train, spec, params, encodings)
-        model_dir = fitted_model_dir(spark, tables_dir, params, spec)
-        save_model(fitted, model_dir, overwrite=True)
-        _FITTED[key] = (load_model(model_dir), encodings)
+    key = _model_key(spark, tables_dir, params, spec)
+    train = training_lines(spark, tables_dir, spec)
+    require_values(train, spec.numeric)
+    encodings = MD.decide_encodings(train, spec)
+    model_dir = model_dir or new_work_path(spark, "models", "delay_model")
+    save_model(MD.fit_forest(train, spec, params, encodings), model_dir)
+    _FITTED[key] = (load_model(model_dir), encodings)
     return _FITTED[key]
 
 
+def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
+                 spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
+    """The model this process fitted last on the present files of `tables_dir`; fits one if there is none."""
+    found = _FITTED.get(_model_key(spark, tables_dir, params, spec))
+    return found or fit_model(spark, tables_dir, params=params, spec=spec)
+
+
+def scoring_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                  params: MD.ForestParams = MD.ForestParams()) -> PipelineModel:
+    """The newest model saved in `model_dir`; without a folder, one fitted on `tables_dir`."""
+    return load_model(model_dir) if model_dir else fitted_model(spark, tables_dir, params)[0]
+
+
 def holdout_metrics(model: PipelineModel, test: DataFrame, label: str = "label") -> DataFrame:
     """One row: exact ROC AUC, accuracy and support-weighted precision, recall, F1."""
     scored = MD.score(model, test).select(F.col(label).alias("actual_late"), "late_prob",
@@ -92,19 +107,15 @@ def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """Fit the weighted forest on 80% of the lines, evaluate on the other 20%, save both.
 
     Returns the one-row hold-out metrics (auc, accuracy, f1, precision,
-    recall). The model and the metrics are written to `model_dir` (default:
-    the folder the fitted model is saved to, below the shared checkpoint
-    folder), replacing earlier versions.
+    recall). Every call fits anew and writes model and metrics to `model_dir`
+    (default: a new folder below the shared checkpoint folder) as the version
+    that later jobs load.
     """
-    model, _ = fitted_model(spark, tables_dir, params, spec)
+    model_dir = model_dir or new_work_path(spark, "models", "delay_model")
+    model, _ = fit_model(spark, tables_dir, model_dir, params, spec)
     test = split_lines(spark, tables_dir, spec).filter(F.col("split") == "test")
     metrics = holdout_metrics(model, test, spec.label)
-    owned = model_dir is None
-    if owned:
-        model_dir = fitted_model_dir(spark, tables_dir, params, spec)
-    else:
-        save_model(model, model_dir)
-    save_metrics(metrics, model_dir, overwrite=owned)
+    save_metrics(metrics, model_dir)
     log.warning("delay model saved to %s: %s", model_dir, metrics.first().asDict())
     return metrics
 
@@ -169,23 +180,25 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None
     best = max(range(len(points)), key=lambda i: (mean_auc[i], -i))
     chosen = replace(base, num_trees=points[best][0], max_depth=points[best][1])
     refit = MD.fit_forest(train, spec, chosen, encodings)
-    save_model(refit, model_dir or default_model_dir(spark, "delay_model_tuned"), overwrite=model_dir is None)
+    save_model(refit, model_dir or new_work_path(spark, "models", "delay_model_tuned"))
     rows = [(t, d, mean_auc[i], i == best) for i, (t, d) in enumerate(points)]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, chosen boolean")
 
 
 def batch_score_order_history(spark: SparkSession, tables_dir: str,
-                              params: MD.ForestParams = MD.ForestParams()) -> DataFrame:
+                              params: MD.ForestParams = MD.ForestParams(),
+                              model_dir: str | None = None) -> DataFrame:
     """Class and late probability for every distinct order line."""
-    model, _ = fitted_model(spark, tables_dir, params)
+    model = scoring_model(spark, tables_dir, model_dir, params)
     return MD.score(model, safe_feature_table(spark, tables_dir)).select(
         "order_item_id", "label", "prediction", "late_prob")
 
 
 def score_what_if_scenarios(spark: SparkSession, tables_dir: str,
-                            params: MD.ForestParams = MD.ForestParams()) -> DataFrame:
+                            params: MD.ForestParams = MD.ForestParams(),
+                            model_dir: str | None = None) -> DataFrame:
     """Score entered order scenarios; risk level, margin and action for each."""
-    model, _ = fitted_model(spark, tables_dir, params)
+    model = scoring_model(spark, tables_dir, model_dir, params)
     scenarios = table(spark, tables_dir, "order_scenarios").withColumn(
         "discount_ratio", discount_ratio("discount", "price"))
     scored = MD.score(model, scenarios).withColumn("on_time_prob", F.lit(1.0) - F.col("late_prob"))
@@ -249,11 +262,10 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_dir: str | None
                     params: MD.ForestParams = MD.ForestParams()) -> DataFrame:
     """Save the model (and its metrics), load it back and score the hold-out with both."""
     model, _ = fitted_model(spark, tables_dir, params)
-    owned = model_dir is None
-    model_dir = model_dir or default_model_dir(spark)
+    model_dir = model_dir or new_work_path(spark, "models", "delay_model")
     test = split_lines(spark, tables_dir).filter(F.col("split") == "test")
-    save_model(model, model_dir, overwrite=owned)
-    save_metrics(holdout_metrics(model, test), model_dir, overwrite=owned)
+    save_model(model, model_dir)
+    save_metrics(holdout_metrics(model, test), model_dir)
     reloaded = load_model(model_dir)
     before = MD.score(model, test).select("order_item_id", F.col("late_prob").alias("late_prob_before"))
     after = MD.score(reloaded, test).select("order_item_id", F.col("late_prob").alias("late_prob_after"))

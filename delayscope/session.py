@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, Arrow for the few pandas hand-offs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,7 +61,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Timestamps in the order data carry no zone and are meant as UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def new_work_path(spark: SparkSession, *parts: str) -> str:
+    """A path below the shared checkpoint folder that no other call gets."""
+    return f"{work_path(spark, *parts)}-{uuid.uuid4().hex}"
+
+
+def ensure_settings(spark: SparkSession) -> None:
+    """Settings the results depend on.
+
+    Timestamps in the order data carry no zone and are meant as UTC; a JSON
+    object that repeats a key is still an object.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

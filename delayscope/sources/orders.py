@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from delayscope.sources.tables import read_table
 
@@ -35,24 +39,44 @@ def read_order_export(spark: SparkSession, tables_dir: str, name: str = "order_i
     return read_table(spark, tables_dir, name, schema=ORDER_EXPORT_SCHEMA)
 
 
+# Headers of the original export that say more than the column name does.
+EXPORT_HEADERS = {
+    "days_for_shipping_real": "days_real",
+    "days_for_shipment_scheduled": "days_scheduled",
+    "order_date_dateorders": "order_date_raw",
+    "shipping_date_dateorders": "ship_date_raw",
+}
+
+
+def column_for_header(header: str) -> str:
+    """Column name for a CSV header, whatever its case, spaces and brackets."""
+    name = re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+    return EXPORT_HEADERS.get(name, name)
+
+
 def read_orders_csv(spark: SparkSession, path: str, schema: str | None = ORDER_EXPORT_SCHEMA,
                     encoding: str = "ISO-8859-1", infer: bool = False,
-                    columns: list[str] | None = None, limit: int | None = None) -> DataFrame:
-    """Read a header CSV export in Latin-1.
-
-    With an explicit schema (the default) no inference scan runs; `infer=True`
-    (or schema=None) infers types with an extra pass over the file. `columns`
-    keeps only the named columns and `limit` keeps a bounded sample for a
-    quick look. Quoted fields may hold commas and newlines; accented text
-    survives the Latin-1 decoding.
+                    columns: list[str] | None = None, limit: int | None = None,
+                    multi_line: bool = True) -> DataFrame:
+    """Read a header CSV export in Latin-1; columns are found by header, in any order.
+
+    With an explicit schema (the default) no inference scan runs: its columns
+    are cast to their types, an unreadable value is null and a missing column
+    an error. `infer=True` (or schema=None) infers types with an extra pass.
+    `columns` keeps only the named columns and `limit` a bounded sample for a
+    quick look. Quoted fields may hold line breaks, which makes each file one
+    task; `multi_line=False` splits large files that have none.
     """
-    reader = (spark.read.option("header", True).option("encoding", encoding)
-              .option("multiLine", True).option("escape", '"'))
-    if infer or schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
+    infer = infer or schema is None
+    raw = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
+           .option("multiLine", multi_line).option("inferSchema", infer).csv(path))
+    df = raw.toDF(*[column_for_header(c) for c in raw.columns])
+    if not infer:
+        fields = StructType.fromDDL(schema).fields
+        missing = [f.name for f in fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"{path} has no column for: {', '.join(missing)}")
+        df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
     if columns:
         df = df.select(*columns)
     return df.limit(limit) if limit is not None else df

@@ -50,3 +50,32 @@ def test_command_line_writes_a_job_result(spark, sf_dir):
     main(["history.late_rate_by_shipping_mode", sf_dir, "--output", out])
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_dir}/order_items.parquet") \
         .select("shipping_mode").distinct().count()
+
+
+def test_original_export_headers_are_found_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    special = {"days_real": "Days for shipping (real)     ", "days_scheduled": "Days for shipment (scheduled)",
+               "order_date_raw": "order date (DateOrders)", "ship_date_raw": "Shipping date (DateOrders)   ",
+               "late_delivery_risk": "Late_delivery_risk           "}
+    # One made-up order line whose columns stand in another order than the schema's.
+    order = sorted(ORDER_EXPORT_COLUMNS, reverse=True)
+    values = {"order_item_id": "7", "days_real": "5", "days_scheduled": "4", "type": "DEBIT",
+              "order_date_raw": "1/31/2018 22:56", "late_delivery_risk": "1"}
+    with open(os.path.join(folder, "o.csv"), "w", encoding="latin-1") as fh:
+        fh.write(",".join(special.get(c, c.replace("_", " ").title()) for c in order) + "\n")
+        fh.write(",".join(values.get(c, "") for c in order) + "\n")
+    for multi_line in (True, False):
+        df = read_orders_csv(spark, folder, multi_line=multi_line)
+        row = df.first()
+        assert df.columns == ORDER_EXPORT_COLUMNS
+        assert (row["order_item_id"], row["days_real"], row["days_scheduled"], row["type"]) == (7, 5, 4, "DEBIT")
+        assert row["order_date_raw"] == "1/31/2018 22:56" and row["late_delivery_risk"] == 1
+
+
+def test_ground_truth_keeps_any_text(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "truth")
+    # Deliberately awkward text, made up for the test.
+    texts = ["two\nlines", "\\N", 'a "quoted" word', "back\\slash\\", "comma, here", "", None]
+    rows = [(i, i, 1, t, "x") for i, t in enumerate(texts)]
+    write_ground_truth(spark.createDataFrame(rows, GROUND_TRUTH_SCHEMA), folder)
+    assert sorted(tuple(r) for r in read_ground_truth(spark, folder).collect()) == rows
