@@ -106,24 +106,23 @@ def _confirmed(percent: int):
 
 
 def _joined(percent: int):
-    """Links that join different components within one tile of a band group."""
+    """Pairs of components that a link within one tile of a band group joins."""
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
         parent = {c: c for c in table.column("component").to_pylist()}
         component = table.column("component").to_numpy()
         column = table.column("shingles").combine_chunks()
         count = np.diff(column.offsets.to_numpy())
-        owner = np.repeat(np.arange(len(ids)), count)
+        owner = np.repeat(np.arange(len(component)), count)
         _, place, seen = np.unique(column.flatten().to_numpy(), return_inverse=True, return_counts=True)
         common = np.cumsum(seen > 1) - 1
         keep = seen[place] > 1
         owner, place = owner[keep], common[place[keep]]
-        shared = np.zeros((len(ids), len(ids)), np.float64)
+        shared = np.zeros((len(component), len(component)), np.float64)
         order = np.argsort(place, kind="stable")
         owner, place = owner[order], place[order]
         for first in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
             lo, hi = np.searchsorted(place, [first, first + 4096])
-            part = np.zeros((len(ids), 4096), np.float32)
+            part = np.zeros((len(component), 4096), np.float32)
             part[owner[lo:hi], place[lo:hi] - first] = 1
             shared += part @ part.T
         good = np.triu(100 * shared >= percent * (count[:, None] + count[None, :] - shared), 1)
@@ -140,7 +139,7 @@ def _joined(percent: int):
             x, y = root(int(component[i])), root(int(component[j]))
             if x != y:
                 parent[max(x, y)] = min(x, y)
-                links.append((int(ids[i]), int(ids[j])))
+                links.append((int(component[i]), int(component[j])))
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -209,9 +208,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tiled = whole.unionByName(outside).select("id", "component", "band", "row", "col").distinct()
     rest = materialise(tiled.join(sets, "id").groupBy("band", "row", "col")
                             .applyInArrow(_joined(percent), "a bigint, b bigint"))
-    labels = components(led.unionByName(rest))
-    names = classes.select("n_shingles", "digest_a", "digest_b", F.col("rep").alias("node")).join(labels, "node", "left")
-    names = names.select("n_shingles", "digest_a", "digest_b", F.coalesce("component", "node").alias("found"))
+    joined = components(rest).select(F.col("node").alias("found"), F.col("component").alias("higher"))
+    names = (classes.select("n_shingles", "digest_a", "digest_b", F.col("rep").alias("node"))
+                    .join(linked, "node", "left").withColumn("found", F.coalesce("component", "node"))
+                    .join(joined, "found", "left")
+                    .select("n_shingles", "digest_a", "digest_b", F.coalesce("higher", "found").alias("found")))
     out = signed.join(names, ["n_shingles", "digest_a", "digest_b"], "left")
     component = F.coalesce("found", "id")
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
