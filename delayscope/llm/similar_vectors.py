@@ -2,7 +2,8 @@
 
 Every shard holds a graph over its vectors, built and searched for many vectors
 at a time. Every vector is a query to every shard. Beams are widened until an
-audit against brute force finds nearly all links; a query whose whole beam
+audit finds nearly all links of queries with one partner, of those with several
+and of points moved as far as a link allows; a query whose whole beam
 links is answered by a scan of the shard, so large groups lose nothing. Cosines
 are checked in double precision.
 """
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from delayscope.llm.graph import components
 from delayscope.llm.store import stored
 
+#: Shards at least, and vectors that one shard holds about at most.
 SHARDS = 8
+SHARD_VECTORS = 32_768
 NEIGHBOURS = 12
 BUILD_BEAM = 32
 #: One vector in LAYER_SHARE is also in the layer above.
@@ -122,32 +125,50 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
     return [_layer(points, size) for size in reversed(sizes)]
 
 
-def linked(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, point) pairs with a cosine of at least `least`."""
+def _moved(points: np.ndarray, least: float) -> np.ndarray:
+    """Each point turned in a random direction until its cosine with the old place is just above `least`."""
+    aside = np.random.default_rng(len(points)).standard_normal(points.shape).astype(np.float32)
+    aside -= np.einsum("nd,nd->n", aside, points)[:, None] * points
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
+    cosine = min(least + 1e-3, 1.0)
+    return cosine * points + np.float32((1 - cosine ** 2) ** 0.5) * aside
+
+
+def linked(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, least: float,
+           own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(query, point) pairs with a cosine of at least `least`; `own` is the point that a query itself is, or -1."""
     exact, asked = _unit(vectors), _unit(queries)
     points, ask = exact.astype(np.float32), asked.astype(np.float32)
     near = least - 1e-5
 
-    def search(which: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        entry = np.zeros(len(which), int)
+    def search(queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        entry = np.zeros(len(queries), int)
         for layer in layers[:-1]:
-            entry = _beam(layer, points, ask[which], entry, 4)[0][:, 0]
-        return _beam(layers[-1], points, ask[which], entry, width)
+            entry = _beam(layer, points, queries, entry, 4)[0][:, 0]
+        return _beam(layers[-1], points, queries, entry, width)
 
-    # Audit queries that have links, as far as there are any in a sample.
     sample = np.unique(np.linspace(0, len(ask) - 1, min(len(ask), 8 * AUDIT)).astype(int))
-    truth = (ask[sample] @ points.T >= near)
-    sample, truth = sample[truth.sum(axis=1) > 1][:AUDIT], truth[truth.sum(axis=1) > 1][:AUDIT]
-    width = 8
-    while len(sample) and width < len(points):
-        nodes, close = search(sample, width)
-        hits = (close >= near).sum(axis=1)
-        full = hits == nodes.shape[1]
-        if np.where(full, truth.sum(axis=1), hits).sum() >= RECALL * truth.sum():
-            break
-        width *= 2
-    width = min(width, len(points))
-    nodes, close = search(np.arange(len(ask)), width)
+    truth = ask[sample] @ points.T >= near
+    if own is not None:
+        at = np.flatnonzero(own[sample] >= 0)
+        truth[at, own[sample][at]] = False
+    partners = truth.sum(axis=1)
+    audits = [(ask[sample[some]], truth[some]) for some in (np.flatnonzero(partners == 1)[:AUDIT], np.flatnonzero(partners > 1)[:AUDIT])]
+    # Points whose moved copies must find them stand in where the sample has few links.
+    some = np.unique(np.linspace(0, len(points) - 1, min(len(points), 4 * AUDIT)).astype(int))
+    audits.append((_moved(points[some], least), some[:, None] == np.arange(len(points))))
+
+    def enough(queries: np.ndarray, truth: np.ndarray, width: int) -> bool:
+        nodes, close = search(queries, width)
+        full = (close >= near).all(axis=1)
+        hits = (np.take_along_axis(truth, np.maximum(nodes, 0), axis=1) & (nodes >= 0)).sum(axis=1)
+        return np.where(full, truth.sum(axis=1), hits).sum() >= RECALL * truth.sum()
+
+    width = min(8, len(points))
+    for queries, truth in audits:
+        while len(queries) and width < len(points) and not enough(queries, truth, width):
+            width = min(2 * width, len(points))
+    nodes, close = search(ask, width)
     good = close >= near
     scan = good.all(axis=1)
     query, place = np.nonzero(good & ~scan[:, None])
@@ -181,7 +202,9 @@ def _compared(least: float):
             for index, block in zip(batch.column("index"), batch.column("block")):
                 ids, vectors, layers = pickle.loads(index.as_py())
                 asked, queries, _ = pickle.loads(block.as_py())
-                query, point = linked(layers, vectors, queries, least)
+                order = np.argsort(ids)
+                own = order[np.minimum(np.searchsorted(ids, asked, sorter=order), len(ids) - 1)]
+                query, point = linked(layers, vectors, queries, least, np.where(ids[own] == asked, own, -1))
                 other = asked[query] != ids[point]
                 a, b = asked[query][other], ids[point][other]
                 names, counts = np.unique(a, return_counts=True)
@@ -209,22 +232,24 @@ def _compared(least: float):
 
 
 def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    least: float = 0.95, shards: int = SHARDS) -> DataFrame:
+                    least: float = 0.95, shards: int | None = None) -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.
 
     Vectors of equal length with a cosine of at least `least` are linked;
     `n_links` counts the others linked directly, `component_id` is the smallest
     id reachable and `kept` marks it. Null, empty and zero vectors and those
     with null or non-finite parts link with nothing. Ids must be unique whole
-    numbers. Choose `shards` so that one shard fits the memory of a task.
+    numbers. By default there are as many shards as keep each within SHARD_VECTORS.
     """
     vectors = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     good = vectors.filter(usable).withColumn("dims", F.size("vector"))
+    count = good.count()
+    shards = shards or max(SHARDS, -(-count // SHARD_VECTORS))
     kind = "dims int, part bigint, data binary"
     index = stored(good.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(shards)))
                        .groupBy("dims", "part").applyInArrow(_packed(True), kind), "graphs")
-    n_blocks = -(-good.count() // QUERY_BLOCK)
+    n_blocks = -(-count // QUERY_BLOCK)
     blocks = stored(good.withColumn("part", F.pmod(F.xxhash64("id", F.lit("query")), F.lit(max(n_blocks, 1))))
                         .groupBy("dims", "part").applyInArrow(_packed(False), kind), "queries")
     asked = (blocks.select("dims", F.col("data").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("part"))
