@@ -12,6 +12,7 @@ from delayscope.llm.licenses import scan_licenses
 from delayscope.llm.line_templates import drop_recurring_lines
 from delayscope.llm.mixing import mix_sources
 from delayscope.llm.near_duplicates import near_duplicates
+from delayscope.llm.packing import pack_documents, tokenizer_path
 from delayscope.llm.repeats import repeated_passages
 from delayscope.llm.sharding import shard_plan
 from delayscope.llm.similar_vectors import similar_vectors
@@ -81,3 +82,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return similar_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in training sequences of 4096 tokens."""
+    packed = pack_documents(_read(spark, tables_dir, "documents"), tokenizer_path())
+    return packed.select("doc_id", "piece", "start", "length", F.col("checksum").alias("ids_crc32"), "sequence_id", "offset")
