@@ -132,23 +132,22 @@ def roc_auc(pairs: DataFrame, score: str = "late_prob", label: str = "actual_lat
 
 def roc_auc_binned(pairs: DataFrame, score: str = "late_prob", label: str = "actual_late",
                    num_bins: int = 1000) -> DataFrame:
-    """ROC AUC from at most `num_bins` thresholds with MLlib's evaluator; exact class counts.
+    """ROC AUC from at most `num_bins` thresholds, within 1 / `num_bins` of the exact one; exact class counts.
 
-    Scores from 0 to 1 are put into equal bins first: the evaluator's own
-    binning may leave up to twice as many thresholds.
+    Thresholds stand at quantiles of the negatives' scores: each of these scores
+    is a bin of its own, and so is what lies between two of them, which holds
+    few negatives. So scores may crowd anywhere. Only the bins are shuffled.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    binned = F.least(F.floor(F.col(score).cast("double") * num_bins), F.lit(num_bins - 1)) / num_bins
-    data = pairs.select(binned.cast("double").alias("score"), F.col(label).cast("double").alias("label"))
-    counts = data.agg(F.count_if(F.col("label") == 1).alias("n_pos"),
-                      F.count_if(F.col("label") == 0).alias("n_neg")).first()
-    auc = None
-    if counts["n_pos"] > 0 and counts["n_neg"] > 0:
-        ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                           metricName="areaUnderROC", numBins=0)
-        auc = float(ev.evaluate(data))
-    return pairs.sparkSession.createDataFrame(
-        [(auc, int(counts["n_pos"]), int(counts["n_neg"]))], "auc double, n_pos bigint, n_neg bigint")
+    from pyspark.ml.feature import Bucketizer
+
+    data = pairs.select(F.col(score).cast("double").alias("score"), F.col(label).alias("label"))
+    steps = num_bins // 2 - 1
+    cuts = data.filter("label = 0").approxQuantile("score", [k / steps for k in range(steps)], 0.1 / num_bins)
+    cuts = sorted(set(cuts)) or [0.0]
+    splits = [float("-inf"), *cuts, float("inf")]
+    binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin").transform(data)
+    at = F.element_at(F.lit(splits), (F.col("bin") + 1).cast("int"))
+    return exact_roc_auc(binned.select((2 * F.col("bin") + (F.col("score") > at).cast("int")).alias("score"), "label"))
 
 
 def share_counts(df: DataFrame, flag: str, count_name: str, pos_name: str, neg_name: str,

@@ -51,8 +51,8 @@ def order_table(export: DataFrame) -> DataFrame:
     return typed_orders(distinct_lines(export)).select(*ORDER_TABLE_COLUMNS)
 
 
-def safe_features(orders: DataFrame, spec: FeatureSpec | None = None, key: str = KEY) -> DataFrame:
-    """Key, integer label and the order-time features of `spec`; nothing else.
+def safe_features(orders: DataFrame, spec: FeatureSpec | None = None, key: str = KEY, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Key, integer label and the order-time features of `spec`; besides them only the columns `extra`.
 
     `orders` is the typed order table. Building a FeatureSpec rejects barred
     columns, so a leaking column can never reach this projection.
@@ -62,7 +62,7 @@ def safe_features(orders: DataFrame, spec: FeatureSpec | None = None, key: str =
     cols.append(F.col(spec.label).cast("int").alias(spec.label))
     for c in spec.categorical + spec.numeric:
         cols.append(F.col(c).cast(SAFE_TYPES.get(c, "double")).alias(c))
-    return orders.select(*cols)
+    return orders.select(*cols, *extra)
 
 
 def complete_rows(features: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:

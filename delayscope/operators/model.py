@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import (Imputer, OneHotEncoder, SQLTransformer, StandardScaler,
+from pyspark.ml.feature import (Imputer, ImputerModel, OneHotEncoder, SQLTransformer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.scores import late_probability
-from delayscope.operators.prepare import ONE_HOT, encoding_plan
+from delayscope.operators.prepare import ONE_HOT, encoding_plan, exact_medians
 from delayscope.spec import FeatureSpec
 
 
@@ -55,6 +55,10 @@ def _oh(c: str) -> str:
     return f"{c}__oh"
 
 
+def _num(c: str) -> str:
+    return f"{c}__num"
+
+
 def _imp(c: str) -> str:
     return f"{c}__imp"
 
@@ -66,14 +70,23 @@ def decide_encodings(train: DataFrame, spec: FeatureSpec) -> dict[str, str]:
     return {c: found.get(c, ONE_HOT) for c in spec.categorical}
 
 
-def build_pipeline(spec: FeatureSpec, encodings: dict[str, str], params: ForestParams,
+def fit_imputer(train: DataFrame, spec: FeatureSpec) -> ImputerModel:
+    """The stage that fills nulls with the exact medians of the training rows.
+
+    MLlib's own medians are approximate. Its imputer is therefore fitted on a
+    single row that holds the exact ones.
+    """
+    medians = {r["column_name"]: r["median"] for r in exact_medians(train, list(spec.numeric)).collect()}
+    row = train.sparkSession.createDataFrame([tuple(medians[c] for c in spec.numeric)], ", ".join(f"{_num(c)} double" for c in spec.numeric))
+    return Imputer(inputCols=[_num(c) for c in spec.numeric], outputCols=[_imp(c) for c in spec.numeric], strategy="median").fit(row)
+
+
+def build_pipeline(spec: FeatureSpec, encodings: dict[str, str], params: ForestParams, imputer: ImputerModel,
                    weight_col: str | None = "weight") -> Pipeline:
     cats, nums = list(spec.categorical), list(spec.numeric)
     casts = ", ".join([f"CAST({c} AS STRING) AS {_txt(c)}" for c in cats]
-                      + [f"CAST({c} AS DOUBLE) AS {c}__num" for c in nums])
+                      + [f"CAST({c} AS DOUBLE) AS {_num(c)}" for c in nums])
     prep = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
-    imputer = Imputer(inputCols=[f"{c}__num" for c in nums], outputCols=[_imp(c) for c in nums],
-                      strategy="median")
     indexer = StringIndexer(inputCols=[_txt(c) for c in cats], outputCols=[_idx(c) for c in cats],
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     hot = [c for c in cats if encodings[c] == ONE_HOT]
@@ -112,7 +125,7 @@ def fit_forest(train: DataFrame, spec: FeatureSpec, params: ForestParams,
     encodings = encodings or decide_encodings(train, spec)
     data = with_label(train).persist()
     try:
-        return build_pipeline(spec, encodings, params).fit(data)
+        return build_pipeline(spec, encodings, params, fit_imputer(data, spec)).fit(data)
     finally:
         data.unpersist()
 

@@ -14,9 +14,10 @@ from delayscope.functions.ratios import discount_ratio
 from delayscope.functions.scores import action_for, margin_for, risk_level_for
 from delayscope.operators import evaluate as E
 from delayscope.operators import model as MD
-from delayscope.operators.prepare import class_weights, split_buckets
+from delayscope.operators.prepare import class_weights, sample_lines, split_buckets
 from delayscope.operators.history import safe_features
-from delayscope.plans.common import log, order_lines, table
+from delayscope.operators.ordered import materialise
+from delayscope.plans.common import distinct_outcomes, distinct_predictions, log, order_lines, table
 from delayscope.plans.history import safe_feature_table
 from delayscope.session import new_work_path
 from delayscope.sources.model_io import load_model, save_metrics, save_model
@@ -33,9 +34,14 @@ def split_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAUL
     return split_buckets(safe_features(order_lines(spark, tables_dir), spec))
 
 
-def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Training lines with class weights computed on the training rows only."""
+def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC, fraction: float = 1.0) -> DataFrame:
+    """Training lines, or a repeatable fraction of them, with class weights computed on these rows only.
+
+    A smaller fraction is part of every larger one.
+    """
     train = split_lines(spark, tables_dir, spec).filter(F.col("split") == "train")
+    if fraction < 1:
+        train = sample_lines(train, fraction).drop("sample_bucket")
     return class_weights(train, spec.label)
 
 
@@ -47,22 +53,22 @@ def require_values(train: DataFrame, columns: tuple[str, ...]) -> None:
         raise ValueError(f"no training line has a value in: {', '.join(empty)}")
 
 
-def _model_key(spark: SparkSession, tables_dir: str, params: MD.ForestParams, spec: FeatureSpec) -> tuple:
+def _model_key(spark: SparkSession, tables_dir: str, params: MD.ForestParams, spec: FeatureSpec, fraction: float) -> tuple:
     version = table_version(spark, table_path(tables_dir, "order_items"))
-    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), version, params, spec
+    return spark.sparkContext.applicationId, tables_dir.rstrip("/"), version, params, spec, fraction
 
 
 def fit_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-              params: MD.ForestParams = MD.ForestParams(),
-              spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
+              params: MD.ForestParams = MD.ForestParams(), spec: FeatureSpec = DEFAULT_SPEC,
+              fraction: float = 1.0) -> tuple[PipelineModel, dict[str, str]]:
     """Fit the pipeline on the training lines, save it to `model_dir` and load it back.
 
     Scoring always uses the saved model: it is what the stream scorer and
     other processes load, and unlike the object just fitted it carries no
     training summary tied to this session.
     """
-    key = _model_key(spark, tables_dir, params, spec)
-    train = training_lines(spark, tables_dir, spec)
+    key = _model_key(spark, tables_dir, params, spec, fraction)
+    train = training_lines(spark, tables_dir, spec, fraction)
     require_values(train, spec.numeric)
     encodings = MD.decide_encodings(train, spec)
     model_dir = model_dir or new_work_path(spark, "models", "delay_model")
@@ -72,10 +78,10 @@ def fit_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
-                 spec: FeatureSpec = DEFAULT_SPEC) -> tuple[PipelineModel, dict[str, str]]:
+                 spec: FeatureSpec = DEFAULT_SPEC, fraction: float = 1.0) -> tuple[PipelineModel, dict[str, str]]:
     """The model this process fitted last on the present files of `tables_dir`; fits one if there is none."""
-    found = _FITTED.get(_model_key(spark, tables_dir, params, spec))
-    return found or fit_model(spark, tables_dir, params=params, spec=spec)
+    found = _FITTED.get(_model_key(spark, tables_dir, params, spec, fraction))
+    return found or fit_model(spark, tables_dir, params=params, spec=spec, fraction=fraction)
 
 
 def scoring_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
@@ -103,16 +109,19 @@ def holdout_metrics(model: PipelineModel, test: DataFrame, label: str = "label")
 
 def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                       params: MD.ForestParams = MD.ForestParams(),
-                      spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+                      spec: FeatureSpec = DEFAULT_SPEC, fraction: float = 1.0) -> DataFrame:
     """Fit the weighted forest on 80% of the lines, evaluate on the other 20%, save both.
 
+    For a prototype on a very large history, `fraction` trains on a repeatable
+    part of the training lines; the hold-out stays whole.
+
     Returns the one-row hold-out metrics (auc, accuracy, f1, precision,
     recall). Every call fits anew and writes model and metrics to `model_dir`
     (default: a new folder below the shared checkpoint folder) as the version
     that later jobs load.
     """
     model_dir = model_dir or new_work_path(spark, "models", "delay_model")
-    model, _ = fit_model(spark, tables_dir, model_dir, params, spec)
+    model, _ = fit_model(spark, tables_dir, model_dir, params, spec, fraction)
     test = split_lines(spark, tables_dir, spec).filter(F.col("split") == "test")
     metrics = holdout_metrics(model, test, spec.label)
     save_metrics(metrics, model_dir)
@@ -123,60 +132,55 @@ def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 def tune_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                      num_trees: tuple[int, ...] = (50, 100), max_depth: tuple[int, ...] = (5, 10),
                      folds: int = 3, seed: int = 42, parallelism: int = 8,
-                     spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+                     spec: FeatureSpec = DEFAULT_SPEC, fraction: float = 1.0) -> DataFrame:
     """Pick forest size and depth by k-fold ROC AUC on the training lines, refit and save.
 
-    Folds come from a key hash, so they do not depend on partitioning. For
-    each fold the feature stages are fitted once on the other folds and the
-    fold's features are cached; the forests of every (fold, grid point) pair
-    are then fitted concurrently (each fit is a series of Spark jobs) and
+    Folds come from a key hash, so they do not depend on partitioning. Fold by
+    fold, the feature stages are fitted once on the other folds and the
+    features are cached while the forests of all grid points are fitted
+    concurrently (each fit is a series of Spark jobs) and
     scored by unweighted ROC AUC on the held-out fold. Ties go to fewer trees,
     then smaller depth. The chosen point is refitted on all training lines and
-    saved. Returns one row per grid point.
+    saved. `fraction` tunes and refits on a repeatable part of the training
+    lines. Returns one row per grid point.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    train = training_lines(spark, tables_dir, spec).withColumn(
+    train = training_lines(spark, tables_dir, spec, fraction).withColumn(
         "fold", hash_bucket("order_item_id", f"fold:{seed}:", folds))
     encodings = MD.decide_encodings(train, spec)
     base = MD.ForestParams(seed=seed)
-    stages = MD.build_pipeline(spec, encodings, base).getStages()
-    prep_stages, forest = stages[:-1], stages[-1]
+    evaluator = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction",
+                                              metricName="areaUnderROC")
+    points = [(t, d) for t in sorted(num_trees) for d in sorted(max_depth)]
     data = MD.with_label(train).persist()
-    cached: list[DataFrame] = [data]
+    aucs = []
     try:
-        fold_sets = []
         for k in range(folds):
-            prep = Pipeline(stages=prep_stages).fit(data.filter(F.col("fold") != k))
-            fit_part = prep.transform(data.filter(F.col("fold") != k)).select(
-                "features", "label_d", "weight").persist()
-            held_out = prep.transform(data.filter(F.col("fold") == k)).select(
-                "features", "label_d").persist()
-            cached += [fit_part, held_out]
-            fold_sets.append((fit_part, held_out))
-        points = [(t, d) for t in sorted(num_trees) for d in sorted(max_depth)]
-        evaluator = BinaryClassificationEvaluator(labelCol="label_d", rawPredictionCol="rawPrediction",
-                                                  metricName="areaUnderROC")
-
-        def fold_auc(job: tuple[int, int]) -> float:
-            k, i = job
-            t, d = points[i]
-            fit_part, held_out = fold_sets[k]
-            fitted = forest.copy({forest.numTrees: t, forest.maxDepth: d}).fit(fit_part)
-            # A copy carries the trees without the training summary, which
-            # holds the session and need not travel with the scoring tasks.
-            return float(evaluator.evaluate(fitted.copy().transform(held_out)))
-
-        jobs = [(k, i) for k in range(folds) for i in range(len(points))]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            aucs = dict(zip(jobs, pool.map(fold_auc, jobs)))
+            others = data.filter(F.col("fold") != k)
+            *prep_stages, forest = MD.build_pipeline(spec, encodings, base, MD.fit_imputer(others, spec)).getStages()
+            prep = Pipeline(stages=prep_stages).fit(others)
+            fit_part = prep.transform(others).select("features", "label_d", "weight").persist()
+            held_out = prep.transform(data.filter(F.col("fold") == k)).select("features", "label_d").persist()
+
+            def fold_auc(point: tuple[int, int]) -> float:
+                fitted = forest.copy({forest.numTrees: point[0], forest.maxDepth: point[1]}).fit(fit_part)
+                # A copy carries the trees without the training summary, which
+                # holds the session and need not travel with the scoring tasks.
+                return float(evaluator.evaluate(fitted.copy().transform(held_out)))
+
+            try:
+                with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                    aucs.append(list(pool.map(fold_auc, points)))
+            finally:
+                fit_part.unpersist()
+                held_out.unpersist()
     finally:
-        for df in cached:
-            df.unpersist()
-    mean_auc = [sum(aucs[(k, i)] for k in range(folds)) / folds for i in range(len(points))]
+        data.unpersist()
+    mean_auc = [sum(scores) / folds for scores in zip(*aucs)]
     best = max(range(len(points)), key=lambda i: (mean_auc[i], -i))
     chosen = replace(base, num_trees=points[best][0], max_depth=points[best][1])
     refit = MD.fit_forest(train, spec, chosen, encodings)
@@ -185,6 +189,87 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, chosen boolean")
 
 
+def _live_rows(spark: SparkSession, tables_dir: str, spec: FeatureSpec) -> DataFrame:
+    """Logged predictions with a delivered outcome: features as logged, `label`, and the logged late_prob."""
+    pairs = E.align_outcomes(distinct_predictions(spark, tables_dir), distinct_outcomes(spark, tables_dir))
+    rows = pairs.withColumn(spec.label, F.col("actual_late"))
+    return split_buckets(safe_features(rows.withColumn("logged_late_prob", F.col("late_prob")), spec, extra=("logged_late_prob",)))
+
+
+def backtest_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A saved model and the logged scores, measured on the same live orders.
+
+    The newest model in `model_dir` scores the features that were logged with
+    each delivered order; nothing is fitted, and a folder without a model fails.
+    (Without a folder, the model is the one trained on the order history.) One
+    row: n_pairs, then exact ROC AUC, precision, recall and F1 of the late class for
+    the logged and the saved model.
+    """
+    model = scoring_model(spark, tables_dir, model_dir)
+    logged = _live_rows(spark, tables_dir, DEFAULT_SPEC).filter(~F.isnan("logged_late_prob"))
+    scored = materialise(MD.score(model, logged).select("label", "logged_late_prob", F.col("late_prob").alias("saved_late_prob")))
+    values, schema = [], ["n_pairs bigint"]
+    by_name = {}
+    for name in ("logged", "saved"):
+        late = (F.col(f"{name}_late_prob") >= 0.5).cast("int").alias("predicted")
+        found = E.binary_metrics(E.confusion_counts(scored.select("label", late))).first()
+        by_name[name] = [E.roc_auc(scored, f"{name}_late_prob", "label").first()["auc"], found["precision"], found["recall"], found["f1"]]
+        n_pairs = found["n_pairs"]
+    for k, metric in enumerate(("auc", "precision", "recall", "f1")):
+        for name in by_name:
+            values.append(by_name[name][k])
+            schema.append(f"{name}_{metric} double")
+    return spark.createDataFrame([(n_pairs, *values)], ", ".join(schema))
+
+
+def _fit_and_measure(train: DataFrame, holdout: DataFrame, model_dir: str, spec: FeatureSpec, params: MD.ForestParams) -> float | None:
+    """Fit on `train`, save to `model_dir` and return the exact ROC AUC on `holdout`."""
+    weighted = class_weights(train, spec.label)
+    require_values(weighted, spec.numeric)
+    save_model(MD.fit_forest(weighted, spec, params), model_dir)
+    return E.roc_auc(MD.score(load_model(model_dir), holdout), "late_prob", spec.label).first()["auc"]
+
+
+def retrain_with_outcomes(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                          params: MD.ForestParams = MD.ForestParams(), spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Retrain on the order history and delivered live orders; the gain on live orders held out.
+
+    A fifth of the live order lines, chosen by their key, is held out of both
+    models, in the history too. The retrained model is saved to `model_dir`
+    (default: a new folder below the shared checkpoint folder). One row:
+    n_history, n_live_train, n_holdout, and the exact ROC AUC on the hold-out of a model
+    of the history alone and of the retrained one.
+    """
+    live = materialise(_live_rows(spark, tables_dir, spec).drop("logged_late_prob"))
+    holdout, live_train = live.filter(F.col("split") == "test"), live.filter(F.col("split") == "train")
+    history = materialise(split_lines(spark, tables_dir, spec).join(
+        holdout.select("order_item_id").distinct(), "order_item_id", "left_anti"))
+    before = _fit_and_measure(history, holdout, new_work_path(spark, "models", "history_model"), spec, params)
+    after = _fit_and_measure(history.unionByName(live_train), holdout,
+                             model_dir or new_work_path(spark, "models", "retrained_model"), spec, params)
+    return spark.createDataFrame([(history.count(), live_train.count(), holdout.count(), before, after)],
+                                 "n_history bigint, n_live_train bigint, n_holdout bigint, auc_before double, auc_after double")
+
+
+def training_fraction_curve(spark: SparkSession, tables_dir: str, fractions: tuple[float, ...] = (0.1, 0.25, 0.5, 1.0),
+                            params: MD.ForestParams = MD.ForestParams(), spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """How well the delay model does when trained on growing parts of the training lines.
+
+    One row per fraction: n_train, n_test and the exact ROC AUC on the whole
+    hold-out, null when the training or test lines lack a class.
+    """
+    test = materialise(split_lines(spark, tables_dir, spec).filter(F.col("split") == "test"))
+    n_test, rows = test.count(), []
+    for fraction in fractions:
+        labels = training_lines(spark, tables_dir, spec, fraction).groupBy(spec.label).count().collect()
+        auc = None
+        if len([r for r in labels if r[0] is not None]) == 2:
+            model, _ = fitted_model(spark, tables_dir, params, spec, fraction)
+            auc = E.roc_auc(MD.score(model, test), "late_prob", spec.label).first()["auc"]
+        rows.append((float(fraction), sum(r["count"] for r in labels), n_test, auc))
+    return spark.createDataFrame(rows, "fraction double, n_train bigint, n_test bigint, auc double")
+
+
 def batch_score_order_history(spark: SparkSession, tables_dir: str,
                               params: MD.ForestParams = MD.ForestParams(),
                               model_dir: str | None = None) -> DataFrame:
