@@ -3,9 +3,10 @@
 Every shard holds a graph over its vectors, built and searched for many vectors
 at a time. Every vector is a query to every shard. Beams are widened until an
 audit finds nearly all links of queries with one partner, of those with several
-and of points moved as far as a link allows; a query whose whole beam
-links is answered by a scan of the shard, so large groups lose nothing. Cosines
-are checked in double precision.
+and of points moved as far as a link allows. A query whose whole beam links is
+answered by a product with the shard, so large groups lose nothing; so are all
+queries once the beam they need would cost more than that. Equal vectors stand
+in the graphs once, with their number. Cosines are checked in double precision.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ BUILD_BEAM = 32
 #: One vector in LAYER_SHARE is also in the layer above.
 LAYER_SHARE = 24
 QUERY_BLOCK = 2048
+#: Points that a product compares in the time in which a beam grows by one.
+BEAM_COST = 128
+#: Tasks that share the queries to one shard; each holds its graph.
+GRAPH_COPIES = 4
 AUDIT = 64
 RECALL = 0.98
 
@@ -164,69 +169,87 @@ def linked(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, l
         hits = (np.take_along_axis(truth, np.maximum(nodes, 0), axis=1) & (nodes >= 0)).sum(axis=1)
         return np.where(full, truth.sum(axis=1), hits).sum() >= RECALL * truth.sum()
 
-    width = min(8, len(points))
+    width, widest = min(8, len(points)), max(8, len(points) // BEAM_COST)
     for queries, truth in audits:
-        while len(queries) and width < len(points) and not enough(queries, truth, width):
-            width = min(2 * width, len(points))
-    nodes, close = search(ask, width)
-    good = close >= near
+        while len(queries) and width <= widest and not enough(queries, truth, width):
+            width *= 2
+    nodes, good = np.zeros((len(ask), 0), int), np.ones((len(ask), 0), bool)
+    if width <= widest:
+        nodes, close = search(ask, width)
+        good = close >= near
     scan = good.all(axis=1)
     query, place = np.nonzero(good & ~scan[:, None])
-    point = nodes[query, place]
+    found = [(query, nodes[query, place])]
     for lo in range(0, int(scan.sum()), 256):
         rows = np.flatnonzero(scan)[lo:lo + 256]
         q, p = np.nonzero(ask[rows] @ points.T >= near)
-        query, point = np.append(query, rows[q]), np.append(point, p)
+        found.append((rows[q], p))
+    query, point = (np.concatenate(x) for x in zip(*found))
     sure = np.concatenate([np.einsum("nd,nd->n", asked[query[k:k + 65536]], exact[point[k:k + 65536]]) >= least
                            for k in range(0, len(query), 65536)] or [np.zeros(0, bool)])
     return query[sure], point[sure]
 
 
-def _packed(build: bool):
-    def run(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        vectors = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        # Insertion order must not follow the ids, which may follow the content.
-        order = np.argsort((ids * 0x9E3779B1) & 0xFFFFFFFF, kind="stable")
-        ids, vectors = ids[order], vectors[order]
-        layers = build_graph(vectors) if build else []
-        return pa.table({"dims": table.column("dims")[:1], "part": table.column("part")[:1],
-                         "data": pa.array([pickle.dumps((ids, vectors, [x.astype(np.int32) for x in layers]))], pa.binary())})
+def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    column = rows.column("vector")
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _graphs(table: pa.Table) -> pa.Table:
+    """The graph of one shard as a single row."""
+    ids, size, vectors = table.column("id").to_numpy(), table.column("size").to_numpy(), _vectors(table)
+    # Insertion order must not follow the ids, which may follow the content.
+    order = np.argsort((ids * 0x9E3779B1) & 0xFFFFFFFF, kind="stable")
+    layers = [x.astype(np.int32) for x in build_graph(vectors[order])]
+    data = pickle.dumps((ids[order], size[order], vectors[order], layers))
+    return pa.table({"dims": table.column("dims")[:1], "part": table.column("part")[:1], "graph": pa.array([data], pa.binary())})
 
-    return run
+
+def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node that links join, with the smallest node it is joined to."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = place[:len(a)], place[len(a):]
+    label = np.arange(len(nodes))
+    while (label[x] != label[y]).any():
+        low = np.minimum(label[x], label[y])
+        np.minimum.at(label, label[x].copy(), low)
+        np.minimum.at(label, label[y].copy(), low)
+        while (label[label] != label).any():
+            label = label[label]
+    return nodes, nodes[label]
 
 
 def _compared(least: float):
+    """Let the queries to a shard stream past its graph, which comes first in every group."""
+    def answer(graph: tuple, rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, size, vectors, layers = graph
+        asked, queries = rows.column("id").to_numpy(), _vectors(rows)
+        order = np.argsort(ids)
+        own = order[np.minimum(np.searchsorted(ids, asked, sorter=order), len(ids) - 1)]
+        query, point = linked(layers, vectors, queries, least, np.where(ids[own] == asked, own, -1))
+        other = asked[query] != ids[point]
+        query, point = query[other], point[other]
+        count = np.bincount(query, weights=size[point], minlength=len(asked)).astype(np.int64)
+        node, star = _stars(asked[query], ids[point])
+        some = np.flatnonzero(count)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([asked[some], node])), pa.array(np.concatenate([asked[some], star])),
+             pa.array(np.concatenate([count[some], np.zeros(len(node), np.int64)]))], names=["a", "b", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph, shard = None, None
         for batch in batches:
-            for index, block in zip(batch.column("index"), batch.column("block")):
-                ids, vectors, layers = pickle.loads(index.as_py())
-                asked, queries, _ = pickle.loads(block.as_py())
-                order = np.argsort(ids)
-                own = order[np.minimum(np.searchsorted(ids, asked, sorter=order), len(ids) - 1)]
-                query, point = linked(layers, vectors, queries, least, np.where(ids[own] == asked, own, -1))
-                other = asked[query] != ids[point]
-                a, b = asked[query][other], ids[point][other]
-                names, counts = np.unique(a, return_counts=True)
-                # Only links that join something new are needed for the components.
-                parent: dict[int, int] = {}
-
-                def root(x: int) -> int:
-                    while parent.setdefault(x, x) != x:
-                        parent[x] = parent[parent[x]]
-                        x = parent[x]
-                    return x
-
-                joins = []
-                for x, y in zip(a.tolist(), b.tolist()):
-                    p, q = root(x), root(y)
-                    if p != q:
-                        parent[p] = q
-                        joins.append((x, y))
-                left, right = zip(*joins) if joins else ((), ())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([*names.tolist(), *left], pa.int64()), pa.array([None] * len(names) + list(right), pa.int64()),
-                     pa.array([*counts.tolist(), *[0] * len(left)], pa.int64())], names=["a", "b", "n"])
+            groups = np.stack([batch.column(c).to_numpy() for c in ("dims", "part", "copy")], axis=1)
+            starts = np.flatnonzero(np.concatenate([[True], (groups[1:] != groups[:-1]).any(axis=1)])[:len(groups)])
+            for a, b in zip(starts, [*starts[1:], len(groups)]):
+                rows = batch.slice(a, b - a)
+                if tuple(groups[a]) != shard:
+                    graph, shard = None, tuple(groups[a])
+                if rows.column("graph")[0].is_valid:
+                    graph, rows = pickle.loads(rows.column("graph")[0].as_py()), rows.slice(1)
+                for first in range(0, rows.num_rows if graph else 0, QUERY_BLOCK):
+                    yield answer(graph, rows.slice(first, QUERY_BLOCK))
 
     return run
 
@@ -243,23 +266,33 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     """
     vectors = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    good = vectors.filter(usable).withColumn("dims", F.size("vector"))
-    count = good.count()
+    good = vectors.filter(usable).select("id", "vector", F.xxhash64("vector").alias("key"), F.xxhash64(F.lit(1), "vector").alias("check"))
+    copies = good.groupBy("key", "check").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size"))
+    copies = stored(copies, "copies")
+    classes = stored(good.join(copies.select(F.col("first").alias("id"), "size"), "id")
+                         .select("id", "size", "vector", F.size("vector").alias("dims")), "classes")
+    count = classes.count()
     shards = shards or max(SHARDS, -(-count // SHARD_VECTORS))
-    kind = "dims int, part bigint, data binary"
-    index = stored(good.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(shards)))
-                       .groupBy("dims", "part").applyInArrow(_packed(True), kind), "graphs")
-    n_blocks = -(-count // QUERY_BLOCK)
-    blocks = stored(good.withColumn("part", F.pmod(F.xxhash64("id", F.lit("query")), F.lit(max(n_blocks, 1))))
-                        .groupBy("dims", "part").applyInArrow(_packed(False), kind), "queries")
-    asked = (blocks.select("dims", F.col("data").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("part"))
-                   .withColumn("part", F.col("part").cast("bigint"))
-                   .join(index.withColumnRenamed("data", "index"), ["dims", "part"])
-                   .select("index", "block").repartition(shards * max(n_blocks, 1)))
-    found = stored(asked.mapInArrow(_compared(least), "a bigint, b bigint, n bigint"), "links")
-    counts = found.filter("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
-    labels = components(found.filter("b is not null")).withColumnRenamed("node", "id")
-    component = F.coalesce("component", "id")
-    return vectors.select("id").join(counts, "id", "left").join(labels, "id", "left").select(
+    index = stored(classes.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(shards)))
+                          .groupBy("dims", "part").applyInArrow(_graphs, "dims int, part bigint, graph binary"), "graphs")
+
+    def each(n: int):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+
+    asked = classes.select("dims", each(shards).alias("part"), F.pmod(F.xxhash64("id", F.lit("query")), F.lit(GRAPH_COPIES)).alias("copy"),
+                           "id", "vector")
+    both = index.select("dims", "part", each(GRAPH_COPIES).alias("copy"), "graph").unionByName(asked, True)
+    found = stored(both.repartition(shards * GRAPH_COPIES, "dims", "part", "copy")
+                       .sortWithinPartitions("dims", "part", "copy", F.col("graph").isNull())
+                       .select("dims", "part", "copy", "id", "vector", "graph")
+                       .mapInArrow(_compared(least), "a bigint, b bigint, n bigint"), "links")
+    counts = found.filter("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n_links"))
+    labels = components(found.filter("n = 0")).withColumnRenamed("node", "first")
+    named = copies.join(counts, "first", "left").join(labels, "first", "left").select(
+        "key", "check", (F.coalesce("n_links", F.lit(0)) + F.col("size") - 1).alias("n_links"),
+        F.coalesce("component", "first").alias("component_id"))
+    linked_ids = good.select("id", "key", "check").join(named, ["key", "check"]).drop("key", "check")
+    component = F.coalesce("component_id", "id")
+    return vectors.select("id").join(linked_ids, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"), (component == F.col("id")).alias("kept"))
