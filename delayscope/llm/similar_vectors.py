@@ -31,7 +31,7 @@ BUILD_BEAM = 32
 LAYER_SHARE = 24
 QUERY_BLOCK = 2048
 #: Points that a product compares in the time in which a beam grows by one.
-BEAM_COST = 128
+BEAM_COST = 512
 #: Tasks that share the queries to one shard; each holds its graph.
 GRAPH_COPIES = 4
 AUDIT = 64
