@@ -32,6 +32,7 @@ BLOCK = 2 << 20
 MARK, SEGMENT = 24, 192
 #: Bytes of text behind one bucket of sample keys.
 BUCKET_TEXT = 32 << 20
+_BUCKET = "bucket int, ids binary, counts binary, places binary, keys binary"
 
 
 def difference_cover(limit: int) -> tuple[int, np.ndarray]:
@@ -59,14 +60,39 @@ def difference_cover(limit: int) -> tuple[int, np.ndarray]:
     raise ValueError(f"no difference cover up to {limit}")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers as byte planes, which compress well where the upper bytes repeat."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T).tobytes()
+def _pack(values: np.ndarray, size: int | None = None) -> bytes:
+    """Integers as byte planes, which compress well where the upper bytes repeat; the lowest `size` if given."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T[:size]).tobytes()
 
 
-def _unpack(raw: bytes, dtype: type) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).reshape(-1).view(dtype)
+def _unpack(raw: bytes, dtype: type, size: int | None = None) -> np.ndarray:
+    planes = np.frombuffer(raw, np.uint8).reshape(size or np.dtype(dtype).itemsize, -1)
+    out = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    out[:, :len(planes)] = planes.T
+    return out.reshape(-1).view(dtype)
+
+
+def _key_bytes(kind: type) -> int:
+    # Seven bytes and the bucket tell strings apart as well as is needed.
+    return min(np.dtype(kind).itemsize, 7)
+
+
+def _by_bucket(ids: np.ndarray, doc: np.ndarray, place: np.ndarray, key: np.ndarray, buckets: int, kind: type) -> pa.RecordBatch:
+    """Fingerprints as rows (bucket, ids, counts, places, keys); `place` rises within each text."""
+    bucket = ((key >> np.uint64(33)) % np.uint64(buckets)).astype(np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    doc, place, key = doc[order], place[order].astype(np.uint32), key[order].astype(kind)
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    out = []
+    for b in np.flatnonzero(np.diff(edges)):
+        own = slice(edges[b], edges[b + 1])
+        first = tx.segment_starts(doc[own])
+        out.append((b, _pack(np.diff(ids[doc[own][first]], prepend=0)),
+                    _pack(np.diff(np.append(first, edges[b + 1] - edges[b])).astype(np.uint32)),
+                    _pack(np.diff(place[own], prepend=np.uint32(0))), _pack(key[own], _key_bytes(kind))))
+    columns = list(zip(*out)) or [()] * 5
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
+                                      names=["bucket", "ids", "counts", "places", "keys"])
 
 
 def _positions(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
@@ -92,45 +118,56 @@ def _keyed(buckets: int, length: int, kind: type, choose):
             if not len(at):
                 continue
             key = tx.span_hashes(sums, at, at + length if end is None else end)
-            bucket = ((key >> np.uint64(33)) % np.uint64(buckets)).astype(np.uint32)
-            order = np.argsort(bucket, kind="stable")
-            at, key = at[order], key[order].astype(kind)
             doc = np.searchsorted(offsets, at, side="right") - 1
-            place = (at - offsets[doc]).astype(np.uint32)
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            ids = rows.column("id").to_numpy()
-            out = []
-            for b in np.flatnonzero(np.diff(edges)):
-                own = slice(edges[b], edges[b + 1])
-                first = tx.segment_starts(doc[own])
-                out.append((b, _pack(np.diff(ids[doc[own][first]], prepend=0)),
-                            _pack(np.diff(np.append(first, edges[b + 1] - edges[b])).astype(np.uint32)),
-                            _pack(place[own]), _pack(key[own])))
-            columns = list(zip(*out))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                names=["bucket", "ids", "counts", "places", "keys"])
+            yield _by_bucket(rows.column("id").to_numpy(), doc, at - offsets[doc], key, buckets, kind)
 
     return run
 
 
-def _repeated(kind: type):
+def _shared_windows(buckets: int, size: int, step: int):
+    """Fingerprints of runs of `size` words, one at least of any `step` that follow one another.
+
+    The smallest of `step` fingerprints is taken, so equal passages give equal runs wherever they stand.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in tx.blocks(batches, limit=BLOCK):
+            found = tx.words(tx.lower(data), offsets)
+            n = len(found.hash) - size - step + 2
+            if n < 1:
+                continue
+            at = np.arange(n + step - 1)
+            key = tx.span_hashes(tx.prefix_sums(found.hash), at, at + size)
+            least = np.lib.stride_tricks.sliding_window_view(key, step).argmin(axis=1) + np.arange(n)
+            whole = found.doc[:n] == found.doc[size + step - 2:]
+            at = np.unique(least[whole])
+            doc = found.doc[at]
+            first = np.searchsorted(found.doc, np.arange(rows.num_rows))
+            yield _by_bucket(rows.column("id").to_numpy(), doc, at - first[doc], key[at], buckets, np.uint32)
+
+    return run
+
+
+def _repeated(kind: type, across: bool = False):
     """Sort one bucket of fingerprints; give the positions whose fingerprint is not unique.
 
-    Of each group of equal fingerprints one place is negative (-1 - position).
+    With `across`, those that another text has too. Of each group of equal fingerprints one place is negative (-1 - position).
     """
     def run(table: pa.Table) -> pa.Table:
         column = {name: table.column(name).to_pylist() for name in ("ids", "counts", "places", "keys")}
         counts = np.concatenate([_unpack(x, np.uint32) for x in column["counts"]])
         ids = np.repeat(np.concatenate([np.cumsum(_unpack(x, np.int64)) for x in column["ids"]]), counts)
-        places = np.concatenate([_unpack(x, np.uint32) for x in column["places"]])
-        keys = np.concatenate([_unpack(x, kind) for x in column["keys"]])
+        places = np.concatenate([np.cumsum(_unpack(x, np.uint32), dtype=np.uint32) for x in column["places"]])
+        keys = np.concatenate([_unpack(x, kind, _key_bytes(kind)) for x in column["keys"]])
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         twice = np.zeros(len(keys), bool)
         twice[order[1:][same]] = twice[order[:-1][same]] = True
         lead = np.zeros(len(keys), bool)
         lead[order[np.append(True, ~same)]] = True
+        if across:
+            starts = np.flatnonzero(np.append(True, ~same))
+            several = np.minimum.reduceat(ids[order], starts) != np.maximum.reduceat(ids[order], starts)
+            twice[order] = np.repeat(several, np.diff(np.append(starts, len(keys))))
         ids, lead, places = ids[twice], lead[twice], places[twice].astype(np.int32)
         places = np.where(lead, -1 - places, places)
         order = np.argsort(ids, kind="stable")
@@ -188,13 +225,43 @@ def _cut(length: int):
     return run
 
 
+def _words_in_runs(size: int, step: int, least: int):
+    """Words covered by the runs of `size` words at `places`, where at least `least` of them follow one another."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = []
+            for places in batch.column("shared"):
+                at = places.values.to_numpy().astype(np.int64)
+                at = np.sort(np.where(at < 0, -1 - at, at))
+                ends = np.flatnonzero(np.append(np.diff(at) > step, True))
+                length = at[ends] + size - at[np.append(0, ends[:-1] + 1)]
+                counts.append(int(length[length >= least].sum()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64())], names=["id", "n_shared_words"])
+
+    return run
+
+
+def shared_passages(source: DataFrame, buckets: int, words: int = 51) -> DataFrame:
+    """(id, n_shared_words): words in passages that another document has too, however they are spaced and cased.
+
+    Every shared passage of `words` words counts; ones that are up to a quarter shorter may.
+    """
+    size, step = words * 2 // 5, words // 6
+    windows = source.mapInArrow(_shared_windows(buckets, size, step), _BUCKET)
+    found = windows.groupBy("bucket").applyInArrow(_repeated(np.uint32, across=True), "id bigint, places array<int>")
+    return (found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("shared"))
+                 .mapInArrow(_words_in_runs(size, step, words - 2 * (step - 1)), "id bigint, n_shared_words bigint"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, n_bytes, n_removed, n_spans, kept_sha256.
+    """One row per document: id, n_bytes, n_removed, n_spans, kept_sha256, n_shared_words.
 
     Removed are all bytes covered by a string of `length` UTF-8 bytes that also
     starts anywhere else, in another document or the same one, overlaps
     included, judged on the input. `n_spans` counts the runs removed, and
-    `kept_sha256` is the hash of what is left, put together. Null and shorter
+    `kept_sha256` is the hash of what is left, put together. `n_shared_words`
+    counts the words in passages of more than 50 words that another document
+    holds too (see `shared_passages`), which may be shorter than `length` bytes. Null and shorter
     texts lose nothing. Ids must be whole numbers; rows that repeat an id and
     its text each count as a place of their own.
     """
@@ -203,7 +270,6 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TEXT)
-    fields = "bucket int, ids binary, counts binary, places binary, keys binary"
 
     def sample(rows: pa.RecordBatch, offsets: np.ndarray, sums: np.ndarray) -> np.ndarray:
         size = np.diff(offsets)
@@ -238,15 +304,17 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
         found = keyed.groupBy("bucket").applyInArrow(_repeated(kind), "id bigint, places array<int>")
         return found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias(name))
 
-    regions = places(source.mapInArrow(_keyed(buckets, shortest, np.uint32, sample), fields), np.uint32, "places")
+    regions = places(source.mapInArrow(_keyed(buckets, shortest, np.uint32, sample), _BUCKET), np.uint32, "places")
     touched = stored(source.join(regions, "id"), "regions")
-    segments = places(touched.mapInArrow(_keyed(buckets, length, np.uint64, suspect_segments), fields), np.uint64, "whole")
+    segments = places(touched.mapInArrow(_keyed(buckets, length, np.uint64, suspect_segments), _BUCKET), np.uint64, "whole")
     touched = stored(touched.join(segments, "id", "left"), "segments")
-    starts = places(touched.mapInArrow(_keyed(buckets, length, np.uint64, open_starts), fields), np.uint64, "starts")
+    starts = places(touched.mapInArrow(_keyed(buckets, length, np.uint64, open_starts), _BUCKET), np.uint64, "starts")
     cut = (touched.select("id", "text", "whole").join(starts, "id", "left").filter("whole is not null or starts is not null")
                   .mapInArrow(_cut(length), "id bigint, n_removed bigint, n_spans bigint, digest string").distinct())
     whole = source.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     none = F.lit(0).cast("bigint")
-    return whole.join(cut, "id", "left").select(
+    shared = stored(shared_passages(source, buckets), "shared").distinct()
+    return whole.join(cut, "id", "left").join(shared, "id", "left").select(
         F.col("id").alias(id_col), "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
-        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("digest", "whole").alias("kept_sha256"))
+        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("digest", "whole").alias("kept_sha256"),
+        F.coalesce("n_shared_words", none).alias("n_shared_words"))
