@@ -21,10 +21,13 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases of which every place counts, whatever else is detected there.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: A document without any of these holds no notice.
-GATES = ("licen", "copyright", "rights reserved", "public domain", "copyleft", "spdx", " cc ", "creative commons")
+#: A document without any of these holds no notice: every match of every rule contains one.
+GATES = ("licen", "copyright", "rights reserved", "public domain", " cc ", "cc0", "creative commons", "confidential", "reproduced",
+         "gpl", "fdl", "apache", "mpl", "epl", "cddl", " cpl", "upl", "artistic", "bsl", "busl", " afl", " osl", " ms pl", " ms rl", "bsd",
+         "zlib", "wtfpl", " psf", " ofl", "lppl", "ncsa", "odbl", "odc by", "pddl", "expat", "x11", " isc ", "mit 0", "mit no attribution",
+         "the mit ", "under mit ", "by mit ", "with mit ")
 
-_V = r"(?: v| version)? ?"
+_V = r"(?: ?v| version)? ?"
 #: Names of licences as they are written, most specific first within a family.
 NAMES = {
     "agpl-3.0": rf"(?:gnu )?(?:affero general public licen[sc]e|agpl){_V}3(?: 0)?",
@@ -125,14 +128,21 @@ class Rule(NamedTuple):
 def _first_words(pattern: str) -> tuple[str, ...]:
     """The words of a pattern that a match can begin with."""
     words = set(regex.findall(r"[a-z0-9]+", pattern.replace("[sc]", "s"))) | {"unlicence", "licence"}
+    # A version may be part of the word, as in gplv3.
+    words |= {f"{word}{v}{digit}" for word in words for v in ("", "v") for digit in "1234"}
     name = regex.compile(pattern)
     return tuple(sorted(w for w in words if name.fullmatch(w) or name.fullmatch(w + " ", partial=True)))
 
 
 def rules() -> list[Rule]:
     """All signature rules, in order of precedence."""
-    out = [Rule(label, priority, first or _first_words(name), f"{before}(?:{name})")
-           for priority, first, before in FORMS for label, name in NAMES.items()]
+    out = []
+    for priority, first, before in FORMS:
+        for label, name in NAMES.items():
+            if not before and not regex.search(r"\d", label):
+                # On its own, a name without a version may be any word, as "mit" is in German.
+                name = name.replace("(?: licen[sc]e)?", " licen[sc]e")
+            out.append(Rule(label, priority, first or _first_words(name), f"{before}(?:{name})"))
     return out + [Rule(*general) for general in GENERAL]
 
 
@@ -154,7 +164,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     always count; `labels` adds the labels of the remaining detections, listed
     in `detections` with their first word and length in words. `score` is the
     confidence of the strongest notice, 0 without one. A null text counts as
-    empty: no words, null positions, empty labels.
+    empty: no words, null positions, empty labels. Repeated rows each get their own result.
     """
     upper, low = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(

@@ -110,10 +110,11 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     from pyspark.sql import Window
 
     docs = docs.drop("shard", "slot")
-    copy = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
-    plan = shard_plan(docs, shards, id_col, text_col, dimensions).select(F.col(id_col).alias("_id"), "shard", "slot")
-    plan = plan.withColumn("_copy", F.row_number().over(Window.partitionBy("_id").orderBy("shard", "slot")))
-    rows = docs.withColumn("_id", F.col(id_col)).withColumn("_copy", copy)
-    on = F.col("r._id").eqNullSafe(F.col("p._id")) & (F.col("r._copy") == F.col("p._copy"))
-    return (rows.alias("r").join(plan.alias("p"), on).select(*[F.col(f"r.`{c}`") for c in docs.columns], "shard", "slot")
+    # The input's columns stay in one struct, so they may have any names.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    plan = shard_plan(docs, shards, id_col, text_col, dimensions).select(F.col(id_col).alias("id"), "shard", "slot")
+    plan = plan.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("shard", "slot")))
+    on = F.col("r.id").eqNullSafe(F.col("p.id")) & (F.col("r.copy") == F.col("p.copy"))
+    return (rows.alias("r").join(plan.alias("p"), on).select("r.doc.*", "p.shard", "p.slot")
                 .repartitionByRange(shards, "shard", "slot").sortWithinPartitions("shard", "slot"))
