@@ -136,6 +136,26 @@ def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFr
     return out.withColumn("prediction", F.when(F.col("late_prob") > threshold, 1.0).otherwise(0.0))
 
 
+def feature_contributions(model: PipelineModel, scored: DataFrame, typical: dict[str, object], key: str, top: int = 3) -> DataFrame:
+    """(key, rank, feature, contribution): what drives the late probability of each row.
+
+    `scored` holds the model's inputs and late_prob. Each row is scored again
+    once per feature of `typical`, with only that feature set to its typical
+    value; the contribution is how much late_prob falls. Only the `top` greatest
+    above 1e-9 are kept, ties by feature name.
+    """
+    variants = scored.select(key, F.col("late_prob").alias("_full"), *typical, F.explode(F.array(*[F.lit(c) for c in typical])).alias("_feature"))
+    types = dict(scored.dtypes)
+    changed = variants.select(key, "_full", "_feature", *[
+        F.when(F.col("_feature") == c, F.lit(v).cast(types[c])).otherwise(F.col(c)).alias(c) for c, v in typical.items()])
+    fall = F.col("_full") - F.col("late_prob")
+    # At most one entry per feature and key.
+    drivers = (score(model, changed).select(key, fall.alias("fall"), "_feature").filter("fall > 1e-9")
+               .groupBy(key).agg(F.sort_array(F.collect_list(F.struct((-F.col("fall")).alias("minus"), F.col("_feature").alias("feature")))).alias("all")))
+    return (drivers.select(key, F.posexplode(F.slice("all", 1, top)).alias("place", "driver"))
+                   .select(key, (F.col("place") + 1).cast("int").alias("rank"), "driver.feature", (-F.col("driver.minus")).alias("contribution")))
+
+
 def _stage(model: PipelineModel, kind: type):
     for s in model.stages:
         if isinstance(s, kind):

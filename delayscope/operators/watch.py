@@ -1,10 +1,12 @@
-"""Watching a running model: window alerts, calibration of scores, drift of features."""
+"""Watching a running model: window alerts, calibration of scores, drift of features, open orders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayscope.functions.dates import parse_iso_ts
+from delayscope.functions.scores import action_for
 from delayscope.operators.ordered import materialise, positions_within, running_totals
 
 #: Windows of one market that a task looks at together.
@@ -91,3 +93,26 @@ def feature_drift(history: DataFrame, live: DataFrame, categorical: tuple[str, .
     return names.join(found, "feature", "left").select(
         "feature", F.coalesce("n_history", none).alias("n_history"), F.coalesce("n_live", none).alias("n_live"),
         "distance", "unseen_share")
+
+
+def open_risks(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Order lines without an outcome whose newest prediction calls for action, with that action.
+
+    Newest is the latest event time (unreadable counts as oldest), then the
+    highest micro-batch, then the highest late probability (NaN lowest), then
+    market and shipping mode by text. Only the newest counts: an older high risk
+    says nothing once a newer score is low. Predictions without a line key are
+    left out.
+    """
+    time, prob = F.unix_micros("event_time"), F.col("late_prob")
+    # The newest prediction is the smallest struct, so that rows of one line
+    # collapse to one on the map side.
+    newest = F.struct(
+        time.isNull().alias("untimed"), (-time).alias("time"), (-F.col("ingest_batch_id")).alias("batch"),
+        F.isnan(prob).alias("unscored"), (-prob).alias("score"), F.col("market").isNull().alias("no_market"), "market",
+        F.col("shipping_mode").isNull().alias("no_mode"), "shipping_mode", "event_time", "late_prob")
+    last = (predictions.filter(F.col("order_item_id").isNotNull()).withColumn("event_time", parse_iso_ts("event_ts"))
+                       .groupBy("order_item_id").agg(F.min(newest).alias("p")))
+    return (last.join(outcomes.select("order_item_id"), "order_item_id", "left_anti")
+                .select("order_item_id", "p.event_time", "p.market", "p.shipping_mode", "p.late_prob", action_for("p.late_prob").alias("action"))
+                .filter(F.col("action").isin("monitor", "escalate")))

@@ -9,6 +9,7 @@ from delayscope.functions.ratios import profit_margin as margin_expr
 from delayscope.functions.ratios import recomputed_ratio
 from delayscope.operators import history as H
 from delayscope.operators import profile as P
+from delayscope.operators.lanes import lane_lateness
 from delayscope.plans.common import log, order_export, order_lines
 from delayscope.session import new_work_path
 from delayscope.sources.tables import write_table
@@ -445,3 +446,16 @@ SELECT avg(shipping_delay_days) AS mean_delay,
             THEN corr(shipping_delay_days, discount_ratio) END AS corr_delay_discount
 FROM r
 """
+
+
+def lane_lateness_history(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Recent late share of each line's region and shipping mode, as known when it was ordered."""
+    return lane_lateness(order_lines(spark, tables_dir), days)
+
+
+LANE_LATENESS_HISTORY_SQL = _LINES_SQL + """
+SELECT l.order_item_id, count(k.order_item_id) AS n_known, avg(CAST(k.late_delivery_risk = 1 AS INTEGER)) AS late_rate_known
+FROM parsed l LEFT JOIN parsed k ON k.order_id <> l.order_id AND k.order_region IS NOT DISTINCT FROM l.order_region
+ AND k.shipping_mode IS NOT DISTINCT FROM l.shipping_mode AND k.ship_ts < l.order_ts AND k.ship_ts >= l.order_ts - INTERVAL 90 DAY
+GROUP BY l.order_item_id
+"""

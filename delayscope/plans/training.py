@@ -16,6 +16,7 @@ from delayscope.operators import evaluate as E
 from delayscope.operators import model as MD
 from delayscope.operators.prepare import class_weights, sample_lines, split_buckets
 from delayscope.operators.history import safe_features
+from delayscope.operators.lanes import lane_lateness
 from delayscope.operators.ordered import materialise
 from delayscope.plans.common import distinct_outcomes, distinct_predictions, log, order_lines, table
 from delayscope.plans.history import safe_feature_table
@@ -28,10 +29,21 @@ from delayscope.spec import DEFAULT_SPEC, FeatureSpec
 # so that the jobs explaining or applying a model do not refit it.
 _FITTED: dict[tuple, tuple[PipelineModel, dict[str, str]]] = {}
 
+LANE_RATE = "late_rate_known"
+# The usual features and the recent late share of the lane, for `spec` of the training jobs.
+LANE_SPEC = replace(DEFAULT_SPEC, numeric=(*DEFAULT_SPEC.numeric, LANE_RATE))
+
 
 def split_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Distinct order lines with the features of `spec` and a hashed 80/20 train/test split."""
-    return split_buckets(safe_features(order_lines(spark, tables_dir), spec))
+    """Distinct order lines with the features of `spec` and a hashed 80/20 train/test split.
+
+    `late_rate_known`, the recent late share of the line's region and shipping
+    mode, is only worked out when `spec` names it: see LANE_SPEC.
+    """
+    lines = order_lines(spark, tables_dir)
+    if LANE_RATE in spec.numeric:
+        lines = lines.join(lane_lateness(lines), "order_item_id")
+    return split_buckets(safe_features(lines, spec))
 
 
 def training_lines(spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_SPEC, fraction: float = 1.0) -> DataFrame:
@@ -270,6 +282,53 @@ def training_fraction_curve(spark: SparkSession, tables_dir: str, fractions: tup
     return spark.createDataFrame(rows, "fraction double, n_train bigint, n_test bigint, auc double")
 
 
+def _quarters(lines: DataFrame, spec: FeatureSpec) -> list[dict]:
+    """Per quarter with orders: start, numbers of test and earlier known lines, and what a fit on them can use."""
+    def per_quarter(at: str) -> dict:
+        counts = lines.filter(F.col(at).isNotNull()).groupBy(F.trunc(at, "quarter").alias("q")).agg(
+            *[F.count_if(F.col(spec.label) == k).alias(f"n{k}") for k in (0, 1)],
+            *[F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in spec.numeric])
+        return {r["q"]: r.asDict() for r in counts.collect()}
+
+    ordered, known = per_quarter("order_ts"), per_quarter("known_at")
+    out = []
+    for start in sorted(ordered):
+        before = [r for q, r in known.items() if q < start]
+        train, test = [[sum(r[n] for r in rows) for n in ("n0", "n1")] for rows in (before, [ordered[start]])]
+        out.append({"start": start, "n_train": sum(train), "n_test": sum(test), "both": all(train + test),
+                    "numeric": tuple(c for c in spec.numeric if any(r[c] for r in before))})
+    return out
+
+
+def forward_validation(spark: SparkSession, tables_dir: str, params: MD.ForestParams = MD.ForestParams(),
+                       spec: FeatureSpec = DEFAULT_SPEC, parallelism: int = 4) -> DataFrame:
+    """The delay model as it is used: trained on what was known, tested on the quarter that follows.
+
+    One row per calendar quarter with orders: quarter_start, n_train, n_test
+    and the exact ROC AUC. A quarter's model learns from the lines that were
+    ordered and shipped before it; medians, encodings and class weights come
+    from them too, and a numeric feature without any value yet is left out. auc is
+    null when training or test lines lack a class. `parallelism` quarters are
+    fitted at a time.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    typed = order_lines(spark, tables_dir).filter(F.col("order_ts").isNotNull()).withColumn(
+        "known_at", F.when(F.col("ship_ts").isNotNull(), F.greatest("order_ts", "ship_ts")))
+    lines = materialise(safe_features(typed, spec, extra=("order_ts", "known_at")))
+
+    def measured(quarter: dict) -> tuple:
+        auc, start = None, F.lit(quarter["start"])
+        if quarter["both"]:
+            auc = _fit_and_measure(lines.filter(F.col("known_at") < start), lines.filter(F.trunc("order_ts", "quarter") == start),
+                                   new_work_path(spark, "models", "quarter_model"), replace(spec, numeric=quarter["numeric"]), params)
+        return quarter["start"], quarter["n_train"], quarter["n_test"], auc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(measured, _quarters(lines, spec)))
+    return spark.createDataFrame(rows, "quarter_start date, n_train bigint, n_test bigint, auc double")
+
+
 def batch_score_order_history(spark: SparkSession, tables_dir: str,
                               params: MD.ForestParams = MD.ForestParams(),
                               model_dir: str | None = None) -> DataFrame:
