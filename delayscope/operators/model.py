@@ -144,7 +144,9 @@ def feature_contributions(model: PipelineModel, scored: DataFrame, typical: dict
     value; the contribution is how much late_prob falls. Only the `top` greatest
     above 1e-9 are kept, ties by feature name.
     """
-    variants = scored.select(key, F.col("late_prob").alias("_full"), *typical, F.explode(F.array(*[F.lit(c) for c in typical])).alias("_feature"))
+    # Spread by key before the rows multiply, so that they are scored in parallel and their drivers are grouped in place.
+    spread = scored.repartition(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    variants = spread.select(key, F.col("late_prob").alias("_full"), *typical, F.explode(F.array(*[F.lit(c) for c in typical])).alias("_feature"))
     types = dict(scored.dtypes)
     changed = variants.select(key, "_full", "_feature", *[
         F.when(F.col("_feature") == c, F.lit(v).cast(types[c])).otherwise(F.col(c)).alias(c) for c, v in typical.items()])

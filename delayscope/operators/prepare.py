@@ -38,10 +38,10 @@ def encoding_plan(features: DataFrame, columns: list[str], threshold: int = 50)
 
 def category_indexes(features: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, frequency, index) as a frequency-ordered indexer numbers them."""
-    return indexes_from_vocabulary(vocabulary(features, columns))
+    return indexes_from_vocabulary(vocabulary(features, columns), columns)
 
 
-def indexes_from_vocabulary(freq: DataFrame) -> DataFrame:
+def indexes_from_vocabulary(freq: DataFrame, columns: list[str]) -> DataFrame:
     """Index the values of each column by falling frequency, ties by text.
 
     Non-null values get 0, 1, ... ; null (and any value unseen later) maps to
@@ -51,7 +51,8 @@ def indexes_from_vocabulary(freq: DataFrame) -> DataFrame:
     ranked = (positions_within(freq.filter(F.col("value").isNotNull()), "column_name",
                                [F.desc("frequency"), F.asc("value")])
               .withColumn("index", F.col("position").cast("int")).drop("position"))
-    k = freq.groupBy("column_name").agg(F.count("value").cast("int").alias("k"))
+    names = freq.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    k = names.join(freq, "column_name", "left").groupBy("column_name").agg(F.count("value").cast("int").alias("k"))
     nulls = (freq.filter(F.col("value").isNull()).select("column_name", "frequency"))
     # Every column gets its null row, with frequency 0 when it holds no null.
     null_rows = (k.join(nulls, "column_name", "left")
@@ -114,12 +115,16 @@ def approx_medians(features: DataFrame, columns: list[str], relative_error: floa
 
 
 def scale_factors(features: DataFrame, columns: list[str], medians: DataFrame) -> DataFrame:
-    """(column_name, std): sample standard deviation after replacing null/NaN by the median."""
+    """(column_name, std): sample standard deviation after replacing null/NaN by the median.
+
+    One row per column, null where it has fewer than two values.
+    """
     long = numeric_long(features, columns)
     filled = (long.join(F.broadcast(medians.select("column_name", "median")), "column_name")
                   .withColumn("v", F.when(F.col("value").isNull() | F.isnan("value"), F.col("median"))
                               .otherwise(F.col("value"))))
-    return filled.groupBy("column_name").agg(F.stddev_samp("v").alias("std"))
+    found = filled.groupBy("column_name").agg(F.stddev_samp("v").alias("std"))
+    return medians.select("column_name").join(found, "column_name", "left")
 
 
 def class_weights(df: DataFrame, label: str = "label", key: str = "order_item_id") -> DataFrame:

@@ -28,7 +28,11 @@ def null_profile(df: DataFrame, top: int = 15) -> DataFrame:
     """Null count per column, largest first, ties by name; NaN and '' are not null."""
     names = df.columns
     counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in names])
-    long = _unpivot_row(counts, names, "null_count")
+    return rank_nulls(_unpivot_row(counts, names, "null_count"), top)
+
+
+def rank_nulls(long: DataFrame, top: int = 15) -> DataFrame:
+    """The `top` rows of (column_name, null_count), largest first, ties by name."""
     order = Window.orderBy(F.desc("null_count"), F.asc("column_name"))
     # The window runs over one row per input column, a bounded set.
     return (long.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -73,6 +77,24 @@ def cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
         "column_name", F.coalesce("n", F.lit(0).cast("bigint")).alias("distinct_values"))
 
 
+def tallies(df: DataFrame, columns: list[str], key: str, flags: list, label: str = "late_delivery_risk") -> DataFrame:
+    """One scan for many counts: (kind, item, value, n, n_late, n_labelled), stored.
+
+    kind 'value' counts each value of `columns` and of the label as text, 'null'
+    the nulls of every column that has any, and 'line' the rows of each `key`;
+    the item of a line is one character per condition in `flags`, 1 where it holds.
+    Repeated rows collapse on the map side.
+    """
+    def entry(kind: str, item, value):
+        return F.struct(F.lit(kind).alias("kind"), item.alias("item"), value.cast("string").alias("value"))
+
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), entry("null", F.lit(c), F.lit(None))) for c in df.columns]))
+    held = F.concat(*[F.when(flag, "1").otherwise("0") for flag in flags])
+    entries = F.concat(F.array(*[entry("value", F.lit(c), F.col(c)) for c in [*columns, label]], entry("line", held, F.col(key))), missing)
+    return materialise(df.select(F.col(label).alias("_label"), F.inline(entries)).groupBy("kind", "item", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_label") == 1).alias("n_late"), F.count("_label").alias("n_labelled")))
+
+
 def _pearson(x: str, y: str):
     """Pearson correlation over rows where both are non-null; null if undefined."""
     sxy = F.regr_sxy(F.col(y), F.col(x))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.functions.dates import parse_order_ts
 from delayscope.functions.ratios import profit_margin as margin_expr
 from delayscope.functions.ratios import recomputed_ratio
 from delayscope.operators import history as H
 from delayscope.operators import profile as P
 from delayscope.operators.lanes import lane_lateness
+from delayscope.operators.ordered import materialise
 from delayscope.plans.common import log, order_export, order_lines
 from delayscope.session import new_work_path
 from delayscope.sources.tables import write_table
@@ -46,6 +48,7 @@ def order_date_parse_failures(spark: SparkSession, tables_dir: str, report: bool
     """Lines whose order date text is present but cannot be read; logs their count."""
     out = H.order_date_failures(order_lines(spark, tables_dir)).select("order_item_id", "order_date_raw")
     if report:
+        out = materialise(out)
         log.warning("order date parse failures: %d", out.count())
     return out
 
@@ -73,6 +76,7 @@ def discount_rate_audit(spark: SparkSession, tables_dir: str, tol: float = 1e-6,
                 .withColumn("abs_diff", F.abs(F.col("recomputed_ratio") - F.col("discount_rate")))
                 .filter(F.col("abs_diff") > F.lit(tol)))
     if report:
+        out = materialise(out)
         log.warning("discount rate mismatches (tol %g): %d", tol, out.count())
     return out
 
@@ -351,12 +355,12 @@ def profile_order_history(spark: SparkSession, tables_dir: str, tol: float = 1e-
     rows, distinct lines, repeated rows), parse_failures, discount_audit,
     label_balance, nulls (top 15), late_rate_shipping_mode,
     late_rate_order_region, cardinality and label_correlation (each numeric
-    feature against the label). Every section is one aggregate pass.
+    feature against the label). The export is scanned twice: for all counts, and
+    for the correlations.
     """
     from delayscope.spec import CATEGORICAL
 
     export = order_export(spark, tables_dir)
-    lines = H.typed_orders(H.distinct_lines(export))
 
     def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
         entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
@@ -364,17 +368,23 @@ def profile_order_history(spark: SparkSession, tables_dir: str, tol: float = 1e-
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
                          F.explode(F.array(*entries)).alias("e")).select("section", "item", "e.*")
 
-    counts = export.agg(F.count(F.lit(1)).alias("export_rows"),
-                        F.count_distinct("order_item_id").alias("distinct_lines")).withColumn(
+    unread = F.col("order_date_raw").isNotNull() & parse_order_ts("order_date_raw").isNull()
+    differs = F.abs(recomputed_ratio("order_item_discount", "order_item_product_price") - F.col("order_item_discount_rate")) > tol
+    tallied = P.tallies(export, list(CATEGORICAL), "order_item_id", [unread, differs])
+    per_line = tallied.filter("kind = 'line'")
+    counts = per_line.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("export_rows"), F.count(F.lit(1)).alias("distinct_lines")).withColumn(
         "repeated_rows", F.col("export_rows") - F.col("distinct_lines"))
-    failures = H.order_date_failures(lines).agg(F.count(F.lit(1)).alias("failures"))
-    audit = (lines.select(F.abs(recomputed_ratio("discount", "price") - F.col("discount_rate")).alias("d"))
-                  .agg(F.count_if(F.col("d") > F.lit(tol)).alias("mismatches")))
-    balance = P.class_balance(export)
-    nulls = P.null_profile(export)
-    ship = P.late_rate_by(export, "shipping_mode")
-    region = P.late_rate_by(export, "order_region")
-    card = P.cardinality(export, list(CATEGORICAL))
+    failures = per_line.agg(F.count_if(F.col("item").startswith("1")).alias("failures"))
+    audit = per_line.agg(F.count_if(F.col("item").endswith("1")).alias("mismatches"))
+    values = tallied.filter("kind = 'value'")
+    balance = values.filter("item = 'late_delivery_risk'").select(F.col("value").alias("label"), "n")
+    names = spark.createDataFrame([(c,) for c in export.columns], "column_name string")
+    missing = tallied.filter("kind = 'null'").select(F.col("item").alias("column_name"), F.col("n").alias("null_count"))
+    nulls = P.rank_nulls(names.join(missing, "column_name", "left").fillna(0, "null_count"))
+    rates = values.withColumn("late_rate", F.try_divide("n_late", "n_labelled"))
+    ship, region = [rates.filter(F.col("item") == c).withColumn(c, F.col("value")) for c in ("shipping_mode", "order_region")]
+    known = values.groupBy(F.col("item").alias("column_name")).agg(F.count(F.lit(1)).alias("distinct_values"))
+    card = names.filter(F.col("column_name").isin(*CATEGORICAL)).join(known, "column_name", "left").fillna(0, "distinct_values")
     corr = P.correlation_matrix(H.typed_orders(export), list(NUMERIC) + ["label"]).filter(
         (F.col("col_b") == "label") & (F.col("col_a") != "label"))
     parts = [

@@ -373,7 +373,7 @@ def prediction_freshness(spark: SparkSession, tables_dir: str, as_of: datetime |
     """
     preds = distinct_predictions(spark, tables_dir)
     instant = _newest_prediction_time(spark, tables_dir) if as_of is None else as_of
-    out = M.prediction_freshness(preds, instant, minutes)
+    out = materialise(M.prediction_freshness(preds, instant, minutes))
     row = out.first()
     if row["recent_predictions"] == 0:
         warnings.warn(f"no prediction newer than {minutes} minutes before {as_of or 'the newest event'}")
@@ -388,7 +388,7 @@ def aggregate_freshness(spark: SparkSession, tables_dir: str, as_of: datetime |
     """
     docs = _docs(spark, tables_dir)
     instant = docs.select(F.max("window_start")).scalar() if as_of is None else as_of
-    out = M.aggregate_freshness(docs, instant, minutes)
+    out = materialise(M.aggregate_freshness(docs, instant, minutes))
     if out.first()["total_aggregates"] == 0:
         raise RuntimeError("the window-risk log is empty")
     return out
