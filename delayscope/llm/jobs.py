@@ -49,13 +49,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents")
     held_out = _fold(4) == 2
     model = fit_languages(docs.filter(~held_out))
-    return predict_languages(docs, model).withColumn("held_out", held_out)
+    return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "fit")
 
 
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of them is held out of training."""
     scored = score_texts(_read(spark, tables_dir, "documents"), "crc32(cast(doc_id as string)) % 5 <> 1")
-    return scored.withColumn("held_out", _fold(5) == 1)
+    return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def documents_with_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,13 +70,15 @@ def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFram
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a weighted mix of the sources takes every document."""
-    return mix_sources(_read(spark, tables_dir, "documents"))
+    mix = mix_sources(_read(spark, tables_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place of every document, shards even in rows."""
     plan = shard_plan(_read(spark, tables_dir, "documents"), SHARDS)
-    return plan.withColumn("law", F.lit("rows")).withColumn("grown_shard", F.lit(None).cast("int"))
+    return plan.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
