@@ -122,3 +122,12 @@ def test_scenario_sensitivity_picks_the_lowest_risk_mode(spark, small_dir):
     for r in got.values():
         assert r["best_mode"] in T.SHIPPING_MODES
         assert math.isclose(r["reduction"], r["entered_late_prob"] - r["best_late_prob"], abs_tol=1e-12)
+
+
+def test_tasks_of_a_forest_follow_its_rows(spark, monkeypatch):
+    lines = spark.range(1000).withColumnRenamed("id", "order_item_id").repartition(16)
+    assert MD.spread_rows(lines).rdd.getNumPartitions() == 1
+    assert MD.spread_rows(lines.limit(0)).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(MD, "MOST_TASK_ROWS", 10)
+    many = MD.spread_rows(lines)
+    assert many.rdd.getNumPartitions() == 100 and many.count() == 1000
