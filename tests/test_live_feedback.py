@@ -163,3 +163,11 @@ def test_binned_auc_is_close_wherever_scores_crowd(spark, scores):
     exact, binned = E.roc_auc(pairs).first(), E.roc_auc_binned(pairs).first()
     assert abs(exact.auc - binned.auc) <= 0.001 and exact[1:] == binned[1:]
     assert E.roc_auc_binned(pairs.filter("actual_late = 1")).first().auc is None
+
+
+def test_text_lines_without_numbers_are_escalated(spark, small_dir, model):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = spark.read.parquet(f"{small_dir}/order_events.parquet")
+    lines.select("value").coalesce(1).write.text(f"{root}/lines")
+    start_escalation(read_event_stream(spark, f"{root}/lines", "text"), model, table_writer(f"{root}/orders"), f"{root}/state", name="unnumbered")
+    assert {r.order_item_id for r in read_escalations(spark, f"{root}/orders").collect()} == set(first_alerts(lines, model))
