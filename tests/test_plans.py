@@ -7,6 +7,8 @@ import re
 from delayscope.plans import history as H
 from delayscope.plans import live as L
 from delayscope.plans import streams as S
+from delayscope.sources.events import parse_events
+from delayscope.spec import EVENT_FIELDS
 
 
 def _plan(df) -> str:
@@ -36,3 +38,16 @@ def test_event_parsing_has_no_python_evaluation(spark, sf_dir):
 def test_top_n_is_bounded(spark, sf_dir):
     plan = _plan(L.latest_predictions(spark, sf_dir))
     assert "TakeOrderedAndProject" in plan or "limit=100" in plan.replace(" ", "")
+
+
+def test_event_fields_are_taken_out_of_a_line_once(spark):
+    lines = spark.createDataFrame([(1, '{"Market": "Europe"}')], "event_seq bigint, value string")
+    parsed = parse_events(lines, keep=("event_seq",), with_reason=True)
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
+    # Its JSON type and its value, and once per line the end of the object.
+    assert plan.count("try_variant_get(") == 2 * len(EVENT_FIELDS) + 1
